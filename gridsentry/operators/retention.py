@@ -4,11 +4,15 @@ Redelivered copies share ``seq`` and are exact copies, so deduplication is a
 keyed aggregation: Spark combines copies map-side before the shuffle, which
 keeps even a hot group of copies from landing in one task.
 
-Retention of the last ``n`` distinct rows never shuffles the whole table:
-each partition first reduces itself to its own ``n`` newest distinct keys
-(at most ``n`` rows per partition and key group), the union of those
-candidates is ranked, and the winning keys (a set bounded by ``n`` per group)
-are broadcast into a semi-join against the table.
+Retention of the last ``n`` distinct rows never shuffles the whole table.
+Without groups, a JVM top-``m`` (each task keeps its ``m`` largest keys, one
+task merges them; ``m`` is ``n`` plus slack for copies) finds the newest
+keys; when those rows hold ``n`` distinct keys they are exactly the ``n``
+newest, and they become an ``IN`` filter that Parquet turns into a row-group
+range, so the second scan reads only the newest row groups.  Otherwise
+(copies crowding the newest rows, or per-group retention) each partition reduces itself to its own ``n`` newest
+distinct keys per group, the candidates are ranked, and the winning keys (a
+set bounded by ``n`` per group) are broadcast into a semi-join.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 
 # Largest key set that is broadcast into the final semi-join.
 MAX_BROADCAST_KEYS = 2_000_000
+# Largest key list inlined as an IN filter.
+MAX_LITERAL_KEYS = 10_000
 
 
 def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
@@ -72,6 +78,24 @@ def _semi_join_keys(df: DataFrame, keys: DataFrame, on: list[str], bounded: bool
     return df.join(keys, on=on, how="left_semi")
 
 
+def _newest_from_top_rows(df: DataFrame, n: int, key: str) -> list | None:
+    """The ``n`` largest distinct keys, read off the newest ``n`` + slack rows.
+
+    Every key above the smallest of the top ``m`` rows is among them, so if
+    those rows hold at least ``n`` distinct keys (or are the whole table) the
+    ``n`` largest of them are exact.  Returns None when copies crowd the top.
+    """
+    if n > MAX_LITERAL_KEYS:
+        return None
+    m = n + max(16, n // 4)
+    rows = df.select(key).filter(F.col(key).isNotNull()).orderBy(F.col(key).desc()).limit(m)
+    got = [r[0] for r in rows.collect()]
+    vals = sorted(set(got), reverse=True)
+    if len(vals) >= n or len(got) < m:
+        return vals[:n]
+    return None
+
+
 def retain_last(df: DataFrame, n: int | None, key: str = "seq",
                 by: Sequence[str] = ()) -> DataFrame:
     """Distinct rows with the ``n`` largest keys (per ``by`` group).
@@ -81,6 +105,10 @@ def retain_last(df: DataFrame, n: int | None, key: str = "seq",
     by = list(by)
     if n is None:
         return distinct_rows(df, key)
+    if not by:
+        vals = _newest_from_top_rows(df, n, key)
+        if vals is not None:
+            return distinct_rows(df.filter(F.col(key).isin(vals)) if vals else df.limit(0), key)
     keys = newest_keys(df, n, key, by)
     if by:
         # Group keys are only needed to rank; the row key identifies the row.
