@@ -111,8 +111,11 @@ def test_packet_csv_ingest_matches_reference_parser(spark, sf001):
     lines = pq.read_table(os.path.join(sf001, "capture_lines.parquet")).to_pylist()
     expected = _reference_parse([(r["file_name"], r["line_no"], r["text"]) for r in lines])
     got = spark_rows(out)
-    key = lambda r: (r[0], r[1])
-    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert sorted(got, key=_line_key) == sorted(expected, key=_line_key)
+
+
+def _line_key(row):
+    return row[0], row[1]
 
 
 def test_packet_csv_ingest_quarantines_and_handles_absent_input(spark, tmp_path):
