@@ -98,7 +98,8 @@ def correlation_edges(logs: DataFrame, last: int | None = 200,
     else:
         linked = ordered.next_in_order(
             x, order=["ts", "seq"], carry=["lane"], prefix="to_", by=["correlation_id"],
-            order_long=F.unix_micros("ts"), n_buckets=n_buckets)
+            order_long=F.unix_micros("ts"), n_buckets=n_buckets,
+            bounds_from=logs.select("correlation_id", "ts"))
     return _edge_rows(linked)
 
 
@@ -124,7 +125,8 @@ def chain_summary(logs: DataFrame) -> DataFrame:
 def late_log_report(logs: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Logs whose event time is earlier than some log that arrived before them."""
     d = distinct_rows(logs.select("seq", "ts"))
-    x = ordered.prior_max(d, "ts", "prior_max_ts", order="seq", n_buckets=n_buckets)
+    x = ordered.prior_max(d, "ts", "prior_max_ts", order="seq", n_buckets=n_buckets,
+                          bounds_from=logs.select("seq"))
     return (x.filter(F.col("ts") < F.col("prior_max_ts"))
             .select("seq", "ts", "prior_max_ts",
                     C.seconds_between("prior_max_ts", "ts").alias("late_by_seconds")))

@@ -31,7 +31,8 @@ def response_baseline_all(packets: DataFrame, window: int = 10, by: list[str] |
     d = distinct_rows(packets.select("seq", *by, "response_time"))
     x = d.select(*by, "seq", C.finite_or_null("response_time").alias("actual"))
     y = ordered.trailing_mean(x, "actual", "baseline", preceding=window - 1, by=by,
-                              position="position", n_buckets=n_buckets)
+                              position="position", n_buckets=n_buckets,
+                              bounds_from=packets.select("seq", *by))
     return y.select(*by, "position", "seq", "actual", "baseline")
 
 
@@ -42,7 +43,8 @@ def latency_deviation(packets: DataFrame, factor: float = 3.0, window: int = 10,
     d = distinct_rows(packets.select("seq", "feed_id", "response_time"))
     x = d.select("feed_id", "seq", C.finite_or_null("response_time").alias("actual"))
     y = ordered.trailing_mean(x, "actual", "expected", preceding=window,
-                              include_current=False, by=["feed_id"], n_buckets=n_buckets)
+                              include_current=False, by=["feed_id"], n_buckets=n_buckets,
+                              bounds_from=packets.select("seq", "feed_id"))
     return (y.filter(F.col("actual").isNotNull() & (F.col("expected") > 0)
                      & (F.col("actual") > F.lit(factor) * F.col("expected")))
             .select("feed_id", "seq", "actual", "expected",
@@ -55,7 +57,8 @@ def feed_silence(packets: DataFrame, gap_seconds: float = 600.0,
     in event-time order."""
     d = distinct_rows(packets.select("seq", "feed_id", "ts")).select("feed_id", "ts")
     y = ordered.previous_in_order(d, "ts", "_prev", by=["feed_id"],
-                                  order_long=F.unix_micros("ts"), n_buckets=n_buckets)
+                                  order_long=F.unix_micros("ts"), n_buckets=n_buckets,
+                                  bounds_from=packets.select("feed_id", "ts"))
     gap = C.seconds_between("ts", "_prev")
     return (y.filter(F.col("_prev").isNotNull() & (gap > F.lit(gap_seconds)))
             .select("feed_id", F.col("_prev").alias("gap_start"), F.col("ts").alias("gap_end"),

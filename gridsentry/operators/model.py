@@ -50,10 +50,12 @@ def packet_features(packets: DataFrame) -> DataFrame:
 def labelled_split(packets: DataFrame, train_share: float = TRAIN_SHARE,
                    n_buckets: int | None = None) -> DataFrame:
     """Distinct labelled packets with ``label`` and ``is_train`` (oldest share by seq)."""
-    d = distinct_rows(packets).filter(F.col("is_anomaly").isin(0, 1))
+    labelled = packets.filter(F.col("is_anomaly").isin(0, 1))
+    d = distinct_rows(labelled)
     n = d.count()
     cut = int(n * train_share)
-    pos = ordered.positions(d, "_pos", order="seq", n_buckets=n_buckets)
+    pos = ordered.positions(d, "_pos", order="seq", n_buckets=n_buckets,
+                            bounds_from=labelled.select("seq"))
     return (pos.withColumn("label", F.col("is_anomaly").cast("double"))
             .withColumn("is_train", F.col("_pos") < F.lit(cut)).drop("_pos"))
 

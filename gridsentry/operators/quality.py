@@ -35,7 +35,8 @@ def packet_quality_report(packets: DataFrame, late_after_seconds: int = LATE_AFT
     cols = ["seq", "feed_id", "ts", "protocol", "source", "response_time", "is_anomaly",
             "confidence_score"]
     d = distinct_rows(packets.select(*cols))
-    x = ordered.prior_max(d, "ts", "_prior", by=["feed_id"], order="seq", n_buckets=n_buckets)
+    x = ordered.prior_max(d, "ts", "_prior", by=["feed_id"], order="seq", n_buckets=n_buckets,
+                          bounds_from=packets.select("feed_id", "seq"))
     rt = F.col("response_time")
     bad_rt = rt.isNull() | F.isnan(rt) | (F.abs(rt) == F.lit(float("inf"))) | (rt < 0)
     late = F.coalesce(C.seconds_between("_prior", "ts") > F.lit(late_after_seconds),

@@ -49,7 +49,7 @@ def test_trailing_mean_matches_brute_force(spark, buckets, include_current, prec
     for by in ([], ["g"]):
         got = ordered.trailing_mean(x, "a", "m", preceding=preceding,
                                     include_current=include_current, by=by, position="p",
-                                    n_buckets=buckets).collect()
+                                    n_buckets=buckets, min_split_rows=0).collect()
         pdf = pd.DataFrame(rows, columns=["seq", "g", "v", "t"]).sort_values("seq")
         groups = [pdf] if not by else [d for _, d in pdf.groupby("g")]
         expected = {}
@@ -74,9 +74,9 @@ def test_prior_max_running_count_and_neighbours(spark, buckets):
     pdf = pd.DataFrame(rows, columns=["seq", "g", "v", "t"]).sort_values("seq")
 
     pm = {r["seq"]: r["pm"] for r in ordered.prior_max(
-        df, "t", "pm", by=["g"], n_buckets=buckets).collect()}
+        df, "t", "pm", by=["g"], n_buckets=buckets, min_split_rows=0).collect()}
     rc = {r["seq"]: r["rc"] for r in ordered.running_count(
-        df, F.col("t") % 2 == 0, "rc", n_buckets=buckets).collect()}
+        df, F.col("t") % 2 == 0, "rc", n_buckets=buckets, min_split_rows=0).collect()}
     for _, d in pdf.groupby("g"):
         best = None
         for s, t in zip(d["seq"], d["t"]):
@@ -88,7 +88,7 @@ def test_prior_max_running_count_and_neighbours(spark, buckets):
         assert rc[s] == total
 
     prev = ordered.previous_in_order(df.select("g", "t"), "t", "pt", by=["g"],
-                                     n_buckets=buckets).collect()
+                                     n_buckets=buckets, min_split_rows=0).collect()
     for g, d in pdf.groupby("g"):
         ts = sorted(d["t"])
         want = sorted(zip(ts, [None] + ts[:-1]), key=lambda p: (p[0], p[1] is None, p[1] or 0))
@@ -97,7 +97,7 @@ def test_prior_max_running_count_and_neighbours(spark, buckets):
         assert have == want
 
     nxt = ordered.next_in_order(df, order=["t", "seq"], carry=["v"], prefix="n_", by=["g"],
-                                n_buckets=buckets).collect()
+                                n_buckets=buckets, min_split_rows=0).collect()
     by_seq = {r["seq"]: r for r in nxt}
     for _, d in pdf.groupby("g"):
         d = d.sort_values(["t", "seq"])
@@ -111,6 +111,6 @@ def test_null_group_key_is_one_group(spark):
     rows = [(1, None, 5), (2, None, 5), (3, "k", 1), (4, None, 2), (5, "k", 1)]
     df = spark.createDataFrame(rows, "seq long, k string, t long")
     out = ordered.next_in_order(df, order=["t", "seq"], carry=[], prefix="n_", by=["k"],
-                                n_buckets=3).collect()
+                                n_buckets=3, min_split_rows=0).collect()
     nxt = {r["seq"]: r["n_seq"] for r in out}
     assert nxt == {4: 1, 1: 2, 2: None, 3: 5, 5: None}
