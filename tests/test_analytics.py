@@ -116,3 +116,17 @@ def test_monitor_snapshot_has_every_view(spark, sf0001):
                      "correlations", "insights"}
     assert sum(1 for r in rows if r["view"] == "baseline") == 60
     assert sum(1 for r in rows if r["view"] == "timeline") == 24
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_blast_radius_matches_sql(spark, which, sf001, odd_dir):
+    from tests.compare import assert_same
+
+    d = sf001 if which == "sf0.01" else odd_dir
+    assert_same(A.blast_radius(spark, d), duck(d), A.BLAST_RADIUS_SQL)
+
+
+def test_host_components_match_sql(spark, sf001):
+    from tests.compare import assert_same
+
+    assert_same(A.host_components(spark, sf001), duck(sf001), A.HOST_COMPONENTS_SQL)

@@ -61,8 +61,8 @@ DEC = re.compile(capture_csv.DECIMAL_PATTERN)
 INT = re.compile(capture_csv.INTEGER_PATTERN)
 
 
-def _reference_parse(lines):
-    """Line-by-line reference parser built on Python's csv module."""
+def _csv_module_parse(lines):
+    """Line-by-line parser built on Python's csv module."""
     by_file = {}
     for f, n, text in lines:
         by_file.setdefault(f, []).append((n, text))
@@ -106,10 +106,10 @@ def _strict_ok(t: str) -> bool:
     return re.fullmatch(r'(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*', t) is not None
 
 
-def test_packet_csv_ingest_matches_reference_parser(spark, sf001):
+def test_packet_csv_ingest_matches_csv_module_parser(spark, sf001):
     out = jobs.packet_csv_ingest(spark, sf001, out_path=_fresh("ingest"))
     lines = pq.read_table(os.path.join(sf001, "capture_lines.parquet")).to_pylist()
-    expected = _reference_parse([(r["file_name"], r["line_no"], r["text"]) for r in lines])
+    expected = _csv_module_parse([(r["file_name"], r["line_no"], r["text"]) for r in lines])
     got = spark_rows(out)
     assert sorted(got, key=_line_key) == sorted(expected, key=_line_key)
 
