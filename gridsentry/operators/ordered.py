@@ -35,8 +35,10 @@ from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 HOT = "_hot"
-# Groups up to this many rows are always scanned in one task.
+# Groups up to this many rows are always scanned in one task; the session
+# setting ``gridsentry.ordered.minSplitRows`` overrides it.
 MIN_SPLIT_ROWS = 100_000
+MIN_SPLIT_ROWS_CONF = "gridsentry.ordered.minSplitRows"
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -84,8 +86,11 @@ class _Plan:
     """Bucket assignment for one scan: which groups are split, and where."""
 
     def __init__(self, df: DataFrame, by: Sequence[str], order_long: Column,
-                 n_buckets: int | None, min_split_rows: int,
+                 n_buckets: int | None, min_split_rows: int | None,
                  bounds_from: DataFrame | None):
+        if min_split_rows is None:
+            conf = df.sparkSession.conf.get(MIN_SPLIT_ROWS_CONF, None)
+            min_split_rows = int(conf) if conf else MIN_SPLIT_ROWS
         src = bounds_from if bounds_from is not None else df
         n = n_buckets or _default_buckets(df)
         total = src.count()
@@ -159,7 +164,7 @@ def _summary_window(keys: list[str]) -> Window:
 def trailing_mean(df: DataFrame, value: str, out: str, preceding: int = 9,
                   include_current: bool = True, by: Sequence[str] = (),
                   order: str = "seq", position: str | None = None,
-                  n_buckets: int | None = None, min_split_rows: int = MIN_SPLIT_ROWS,
+                  n_buckets: int | None = None, min_split_rows: int | None = None,
                   bounds_from: DataFrame | None = None) -> DataFrame:
     """Mean of the non-null ``value`` over a trailing row frame, per ``by``.
 
@@ -219,7 +224,7 @@ def trailing_mean(df: DataFrame, value: str, out: str, preceding: int = 9,
 
 def running_count(df: DataFrame, flag: Column, out: str, by: Sequence[str] = (),
                   order: str = "seq", n_buckets: int | None = None,
-                  min_split_rows: int = MIN_SPLIT_ROWS,
+                  min_split_rows: int | None = None,
                   bounds_from: DataFrame | None = None) -> DataFrame:
     """Number of rows with ``flag`` true at or before each row, per ``by``."""
     plan, x, keys = _setup(df.withColumn("_f", flag.cast("long")), by, F.col(order),
@@ -240,7 +245,7 @@ def running_count(df: DataFrame, flag: Column, out: str, by: Sequence[str] = (),
 
 def prior_max(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
               order: str = "seq", n_buckets: int | None = None,
-              min_split_rows: int = MIN_SPLIT_ROWS,
+              min_split_rows: int | None = None,
               bounds_from: DataFrame | None = None) -> DataFrame:
     """Largest ``value`` among rows strictly before each row in ``order``."""
     plan, x, keys = _setup(df, by, F.col(order), n_buckets, min_split_rows, bounds_from)
@@ -260,7 +265,7 @@ def prior_max(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
 
 def previous_in_order(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
                       order_long: Column | None = None, n_buckets: int | None = None,
-                      min_split_rows: int = MIN_SPLIT_ROWS,
+                      min_split_rows: int | None = None,
                       bounds_from: DataFrame | None = None) -> DataFrame:
     """For rows sorted by ``value`` within ``by``: the value of the row before.
 
@@ -285,7 +290,7 @@ def previous_in_order(df: DataFrame, value: str, out: str, by: Sequence[str] = (
 
 def next_in_order(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix: str,
                   by: Sequence[str] = (), order_long: Column | None = None,
-                  n_buckets: int | None = None, min_split_rows: int = MIN_SPLIT_ROWS,
+                  n_buckets: int | None = None, min_split_rows: int | None = None,
                   bounds_from: DataFrame | None = None) -> DataFrame:
     """Attach the next row's ``order`` and ``carry`` columns as ``<prefix><name>``.
 
@@ -316,7 +321,7 @@ def next_in_order(df: DataFrame, order: Sequence[str], carry: Sequence[str], pre
 
 
 def positions(df: DataFrame, out: str, by: Sequence[str] = (), order: str = "seq",
-              n_buckets: int | None = None, min_split_rows: int = MIN_SPLIT_ROWS,
+              n_buckets: int | None = None, min_split_rows: int | None = None,
               bounds_from: DataFrame | None = None) -> DataFrame:
     """0-based position of each row in ``order`` within ``by`` groups."""
     y = running_count(df, F.lit(True), "_cnt", by=by, order=order, n_buckets=n_buckets,
