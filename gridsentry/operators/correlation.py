@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,34 +33,44 @@ def log_table(logs: DataFrame) -> DataFrame:
                     C.is_abnormal("event.status").alias("abnormal"))
 
 
-def merge_logs(*feeds: DataFrame, last: int | None = 200) -> DataFrame:
-    """Append log feeds (alike rows kept), keep the newest ``last`` by arrival,
-    and number them by event time (ties by arrival)."""
+def merge_logs(*feeds: DataFrame, last: int | None = 200,
+               by: Sequence[str] = ()) -> DataFrame:
+    """Append log feeds (alike rows kept), keep the newest ``last`` by arrival
+    (per ``by`` group), and number them by event time (ties by arrival)."""
+    by = list(by)
     merged = feeds[0]
     for f in feeds[1:]:
         merged = merged.unionByName(f)
-    kept = retain_last(merged.select("seq", "ts", "source", "event", "correlation_id"), last)
-    w = Window.orderBy("ts", "seq")
-    return kept.select(F.row_number().over(w).cast("int").alias("position"), "seq", "ts",
+    kept = retain_last(merged.select("seq", *by, "ts", "source", "event", "correlation_id"),
+                       last, by=by)
+    w = Window.partitionBy(*by).orderBy("ts", "seq")
+    return kept.select(*by, F.row_number().over(w).cast("int").alias("position"), "seq", "ts",
                        "source", F.col("event.status").alias("status"), "correlation_id")
 
 
-def source_timeline(logs: DataFrame, last: int = 200) -> DataFrame:
+def source_timeline(logs: DataFrame, last: int = 200, by: Sequence[str] = ()) -> DataFrame:
     """Retained logs of known sources on lanes 1-3, each lane in time order."""
-    kept = retain_last(logs.select("seq", "ts", "source", "event"), last)
+    by = list(by)
+    kept = retain_last(logs.select("seq", *by, "ts", "source", "event"), last, by=by)
     known = kept.withColumn("lane", C.lane("source")).filter(F.col("lane").isNotNull())
-    w = Window.orderBy("lane", "ts", "seq")
-    return known.select(F.row_number().over(w).cast("int").alias("position"), "seq", "lane",
-                        F.initcap("source").alias("label"), "ts",
+    w = Window.partitionBy(*by).orderBy("lane", "ts", "seq")
+    return known.select(*by, F.row_number().over(w).cast("int").alias("position"), "seq",
+                        "lane", F.initcap("source").alias("label"), "ts",
                         C.is_abnormal("event.status").alias("abnormal"))
 
 
-def correlation_chains(logs: DataFrame, last: int | None = 200) -> DataFrame:
-    """Retained logs grouped by correlation id; groups of two or more, in time order."""
-    kept = retain_last(logs.select("seq", "ts", "source", "event", "correlation_id"), last)
+def correlation_chains(logs: DataFrame, last: int | None = 200,
+                       by: Sequence[str] = ()) -> DataFrame:
+    """Retained logs grouped by correlation id; groups of two or more, in time order.
+
+    Meant for retained (bounded) logs: each chain is gathered into one array.
+    """
+    by = list(by)
+    kept = retain_last(logs.select("seq", *by, "ts", "source", "event", "correlation_id"),
+                       last, by=by)
     item = F.struct(F.col("ts"), F.col("seq"), F.col("source"),
                     F.col("event.status").alias("status"))
-    g = (kept.groupBy("correlation_id")
+    g = (kept.groupBy(*by, "correlation_id")
          .agg(F.count(F.lit(1)).cast("int").alias("n_logs"),
               F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
               F.sort_array(F.collect_list(item)).alias("_items"))
@@ -66,30 +78,32 @@ def correlation_chains(logs: DataFrame, last: int | None = 200) -> DataFrame:
     logs_col = F.transform("_items", lambda e: F.struct(
         e["seq"].alias("seq"), e["ts"].alias("ts"), e["source"].alias("source"),
         e["status"].alias("status")))
-    return g.select("correlation_id", "n_logs", "first_ts", "last_ts", logs_col.alias("logs"))
+    return g.select(*by, "correlation_id", "n_logs", "first_ts", "last_ts",
+                    logs_col.alias("logs"))
 
 
-def _edge_rows(linked: DataFrame) -> DataFrame:
+def _edge_rows(linked: DataFrame, by: Sequence[str]) -> DataFrame:
     return (linked.filter(F.col("to_seq").isNotNull())
-            .select("correlation_id", F.col("seq").alias("from_seq"), "to_seq",
+            .select(*by, "correlation_id", F.col("seq").alias("from_seq"), "to_seq",
                     F.col("ts").alias("from_ts"), "to_ts",
                     F.col("lane").alias("from_lane"), "to_lane", "abnormal"))
 
 
 def correlation_edges(logs: DataFrame, last: int | None = 200,
-                      n_buckets: int | None = None) -> DataFrame:
+                      n_buckets: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Link each log to the next log with the same correlation id (by ts, seq).
 
     With retention the input is small and one window does it.  Over all
     history (``last=None``) null and reused ids can form huge groups, so the
     link is computed by ranges of event time within each id.
     """
-    cols = logs.select("seq", "ts", "source", "event", "correlation_id")
-    kept = retain_last(cols, last)
-    x = kept.select("seq", "ts", "correlation_id", C.lane("source").alias("lane"),
+    by = list(by)
+    cols = logs.select("seq", *by, "ts", "source", "event", "correlation_id")
+    kept = retain_last(cols, last, by=by)
+    x = kept.select("seq", *by, "ts", "correlation_id", C.lane("source").alias("lane"),
                     C.is_abnormal("event.status").alias("abnormal"))
     if last is not None:
-        w = Window.partitionBy("correlation_id").orderBy("ts", "seq")
+        w = Window.partitionBy(*by, "correlation_id").orderBy("ts", "seq")
         nxt = F.lead(F.struct("seq", "ts", "lane")).over(w)
         linked = (x.withColumn("_n", nxt)
                   .withColumn("to_seq", F.col("_n.seq"))
@@ -97,10 +111,10 @@ def correlation_edges(logs: DataFrame, last: int | None = 200,
                   .withColumn("to_lane", F.col("_n.lane")))
     else:
         linked = ordered.next_in_order(
-            x, order=["ts", "seq"], carry=["lane"], prefix="to_", by=["correlation_id"],
+            x, order=["ts", "seq"], carry=["lane"], prefix="to_", by=[*by, "correlation_id"],
             order_long=F.unix_micros("ts"), n_buckets=n_buckets,
-            bounds_from=logs.select("correlation_id", "ts"))
-    return _edge_rows(linked)
+            bounds_from=logs.select(*by, "correlation_id", "ts"))
+    return _edge_rows(linked, by)
 
 
 def chain_summary(logs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +12,20 @@ from gridsentry.operators import ordered
 from gridsentry.operators.retention import distinct_rows, retain_last
 
 
-def response_baseline(packets: DataFrame, window: int = 10, last: int = 60) -> DataFrame:
-    """Position, actual and trailing mean over the newest ``last`` packets.
+def response_baseline(packets: DataFrame, window: int = 10, last: int = 60,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Position, actual and trailing mean over the newest ``last`` packets
+    (per ``by`` group).
 
     Retention comes first, so the first ``window - 1`` positions average
     over shorter frames even when older packets exist.
     """
-    kept = retain_last(packets.select("seq", "response_time"), last)
-    w = Window.orderBy("seq")
-    x = kept.select("seq", C.finite_or_null("response_time").alias("actual"))
+    by = list(by)
+    kept = retain_last(packets.select("seq", *by, "response_time"), last, by=by)
+    w = Window.partitionBy(*by).orderBy("seq")
+    x = kept.select(*by, "seq", C.finite_or_null("response_time").alias("actual"))
     return x.select(
-        (F.row_number().over(w) - 1).cast("int").alias("position"), "seq", "actual",
+        *by, (F.row_number().over(w) - 1).cast("int").alias("position"), "seq", "actual",
         F.avg("actual").over(w.rowsBetween(-(window - 1), 0)).alias("baseline"))
 
 

@@ -65,15 +65,16 @@ def protocol_mix(packets: DataFrame, last: int | None = 500,
 
 
 def command_log(packets: DataFrame, n: int = 20, page: int | None = None,
-                page_size: int = 10) -> DataFrame:
+                page_size: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` newest packets as display rows, rank 1 newest; optional page."""
-    cols = ["seq", "ts", "protocol", "flags", "source", "destination", "response_time",
+    by = list(by)
+    cols = ["seq", *by, "ts", "protocol", "flags", "source", "destination", "response_time",
             "is_anomaly"]
-    kept = rank_newest(retain_last(packets.select(*cols), n))
+    kept = rank_newest(retain_last(packets.select(*cols), n, by=by), by=by)
     if page is not None:
         kept = kept.filter(F.col("rank").between((page - 1) * page_size + 1, page * page_size))
     return kept.select(
-        "rank", "seq", C.utc_clock("ts").alias("time"),
+        *by, "rank", "seq", C.utc_clock("ts").alias("time"),
         C.or_missing("protocol").alias("protocol"),
         C.or_missing("flags").alias("command"),
         C.or_missing("source").alias("source"),
@@ -83,17 +84,19 @@ def command_log(packets: DataFrame, n: int = 20, page: int | None = None,
             F.lit(C.NORMAL_STATUS)).alias("status"))
 
 
-def recent_anomalies(packets: DataFrame, n: int = 5, last: int = 500) -> DataFrame:
+def recent_anomalies(packets: DataFrame, n: int = 5, last: int = 500,
+                     by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` newest anomalies among the ``last`` packets, rank 1 newest.
 
     Retention comes first, so an anomaly older than the window never shows.
     """
-    cols = ["seq", "ts", "protocol", "flags", "source", "is_anomaly"]
-    window = retain_last(packets.select(*cols), last)
+    by = list(by)
+    cols = ["seq", *by, "ts", "protocol", "flags", "source", "is_anomaly"]
+    window = retain_last(packets.select(*cols), last, by=by)
     anomalies = window.filter(C.is_anomalous())
-    kept = rank_newest(retain_last(anomalies, n))
+    kept = rank_newest(retain_last(anomalies, n, by=by), by=by)
     return kept.select(
-        "rank", "seq",
+        *by, "rank", "seq",
         F.concat(C.or_missing("protocol"), F.lit(" - "), C.or_missing("flags")).alias("title"),
         C.or_missing("source").alias("source"),
         C.utc_clock("ts").alias("time"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions import columns as C
+from gridsentry.operators import ordered
 from gridsentry.operators.joins import small_side
 from gridsentry.operators.retention import distinct_rows
 
@@ -28,30 +31,34 @@ def admitted_count(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD) ->
 
 
 def system_metrics(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
-                   cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
-    """One row: active threats (capped), threshold, latest response in whole ms."""
+                   cap: int = C.ACTIVE_ALERT_CAP, by: Sequence[str] = ()) -> DataFrame:
+    """One row (per ``by`` group): active threats (capped), threshold, latest
+    response in whole ms."""
     adm = C.is_admitted(threshold=threshold)
-    row = packets.agg(
+    row = packets.groupBy(*by).agg(
         F.count_distinct(F.when(adm, F.col("seq"))).alias("_adm"),
         F.max_by(C.truncated_ms("response_time"), F.col("seq")).alias("last_ping_ms"))
-    return row.select(C.capped("_adm", cap).alias("active_threats"),
+    return row.select(*by, C.capped("_adm", cap).alias("active_threats"),
                       F.lit(threshold).cast("int").alias("threshold"),
                       F.col("last_ping_ms").cast("long").alias("last_ping_ms"))
 
 
-def insights(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
-    """Advisory lines: the protocol watched now, and an action line when alerts exist."""
-    row = packets.agg(F.max_by(F.col("protocol"), F.col("seq")).alias("_p"),
-                      F.bool_or(C.is_admitted(threshold=threshold)).alias("_any"),
-                      F.count(F.lit(1)).alias("_n"))
+def insights(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
+             by: Sequence[str] = ()) -> DataFrame:
+    """Advisory lines (per ``by`` group): the protocol watched now, and an
+    action line when alerts exist."""
+    row = packets.groupBy(*by).agg(
+        F.max_by(F.col("protocol"), F.col("seq")).alias("_p"),
+        F.bool_or(C.is_admitted(threshold=threshold)).alias("_any"),
+        F.count(F.lit(1)).alias("_n"))
     prefix, suffix = INSIGHT.split("{}")
     lines = F.array(
         F.when(F.col("_n") > 0, F.struct(F.lit(1).alias("position"), F.concat(
             F.lit(prefix), C.or_missing("_p"), F.lit(suffix)).alias("message"))),
         F.when(F.coalesce(F.col("_any"), F.lit(False)),
                F.struct(F.lit(2).alias("position"), F.lit(ACTION).alias("message"))))
-    return (row.select(F.explode(F.array_compact(lines)).alias("_l"))
-            .select(F.col("_l.position").cast("int").alias("position"), "_l.message"))
+    return (row.select(*by, F.explode(F.array_compact(lines)).alias("_l"))
+            .select(*by, F.col("_l.position").cast("int").alias("position"), "_l.message"))
 
 
 def _status(active: str, escalated: str) -> F.Column:
@@ -161,14 +168,22 @@ def threat_base_hourly(threat_base: DataFrame) -> DataFrame:
 
 
 def active_threat_history(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
-                          cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
+                          cap: int = C.ACTIVE_ALERT_CAP, by: Sequence[str] = ()) -> DataFrame:
     """Active alert count after each packet, and whether it exceeds two.
 
-    Only the first ``cap`` admitted packets ever change the capped count, so
-    their ``seq`` values (at most ``cap`` numbers) are found with a top-k and
-    every packet counts how many of them it has passed; no ordered window over
-    the whole history is needed.
+    Without groups only the first ``cap`` admitted packets ever change the
+    capped count, so their ``seq`` values (at most ``cap`` numbers) are found
+    with a top-k and every packet counts how many of them it has passed; no
+    ordered window over the whole history is needed.  Per group, a running
+    count over ``seq`` ranges does the same work in parallel.
     """
+    by = list(by)
+    if by:
+        d = distinct_rows(packets.select("seq", *by, "is_anomaly", "confidence_score"))
+        x = ordered.running_count(d, C.is_admitted(threshold=threshold), "_cnt", by=by,
+                                  bounds_from=packets.select("seq", *by))
+        return x.select(*by, "seq", C.capped("_cnt", cap).alias("active")).withColumn(
+            "escalated", F.col("active") > 2)
     adm = packets.select("seq", "is_anomaly", "confidence_score").filter(
         C.is_admitted(threshold=threshold))
     first = [r[0] for r in distinct_rows(adm.select("seq")).orderBy("seq").limit(cap).collect()]

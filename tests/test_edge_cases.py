@@ -170,3 +170,41 @@ def test_retention_handles_copies_crowding_the_newest_rows(spark):
         crowded = crowded.unionByName(newest)
     kept = retain_last(crowded, 10).collect()
     assert sorted(r["seq"] for r in kept) == list(range(21, 31))
+
+
+def test_grouped_views_equal_per_group_runs(spark, odd_dir):
+    from gridsentry.sources import tables
+
+    p = tables.packets(spark, odd_dir)
+    feeds = [r[0] for r in p.select("feed_id").distinct().orderBy("feed_id").limit(3).collect()]
+    grouped = {
+        "command_log": protocols.command_log(p, by=["feed_id"]),
+        "recent_anomalies": protocols.recent_anomalies(p, by=["feed_id"]),
+        "response_baseline": latency.response_baseline(p, by=["feed_id"]),
+        "system_metrics": status.system_metrics(p, by=["feed_id"]),
+        "insights": status.insights(p, by=["feed_id"]),
+        "active_threat_history": status.active_threat_history(p, by=["feed_id"]),
+    }
+    single = {
+        "command_log": protocols.command_log, "recent_anomalies": protocols.recent_anomalies,
+        "response_baseline": latency.response_baseline, "system_metrics": status.system_metrics,
+        "insights": status.insights, "active_threat_history": status.active_threat_history,
+    }
+    for name, df in grouped.items():
+        for f in feeds:
+            got = sorted((tuple(r)[1:] for r in df.filter(F.col("feed_id") == f).collect()),
+                         key=repr)
+            want = sorted((tuple(r) for r in single[name](p.filter(F.col("feed_id") == f))
+                           .collect()), key=repr)
+            assert got == want, (name, f)
+    logs = tables.sensor_logs(spark, odd_dir)
+    sites = [r[0] for r in logs.select("site_id").distinct().orderBy("site_id").limit(3).collect()]
+    for fn in (correlation.correlation_edges, correlation.source_timeline,
+               correlation.correlation_chains):
+        df = fn(logs, by=["site_id"])
+        for s in sites:
+            got = sorted((tuple(r)[1:] for r in df.filter(F.col("site_id").eqNullSafe(s))
+                          .collect()), key=repr)
+            want = sorted((tuple(r) for r in fn(logs.filter(F.col("site_id").eqNullSafe(s)))
+                           .collect()), key=repr)
+            assert got == want, (fn.__name__, s)
