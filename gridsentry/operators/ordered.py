@@ -146,10 +146,9 @@ def _finish(x: DataFrame, plan: _Plan, keys: list[str], summarize, defaults: dic
     (neutral values for rows of ordinary groups).
     """
     if plan.split:
-        from gridsentry.session import shared_dir
+        from gridsentry.session import cut_lineage
 
-        shared_dir(x.sparkSession)
-        x = x.checkpoint()
+        x = cut_lineage(x)
         summary = summarize(x.filter(F.col(HOT)))
         x = x.join(summary, [*keys, BUCKET], "left")
     for c, v in defaults.items():

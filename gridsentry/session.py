@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,3 +58,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared working folder."""
     return f"{shared_dir(spark)}/gridsentry/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with
+    a short lineage.
+
+    The rows are persisted first so that writing the checkpoint does not
+    compute them a second time; the persisted copy is released once the
+    checkpoint files exist.  The result keeps ``df``'s partitioning, so later
+    joins and aggregations on the same keys need no new shuffle.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
