@@ -99,10 +99,17 @@ def site_alert_status(sites: DataFrame, feeds: DataFrame, packets: DataFrame,
                     _status("active", "escalated_status").alias("status"))
 
 
-def _readings_window(threat_base: DataFrame, hours: int) -> DataFrame:
-    """Distinct readings in the ``hours`` before the latest one, with ``h``:
+def _as_of(threat_base: DataFrame, as_of) -> DataFrame:
+    """One row ``as_of``: the given instant, or the latest reading."""
+    if as_of is None:
+        return threat_base.agg(F.max("ts").alias("as_of"))
+    return threat_base.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of"))
+
+
+def _readings_window(threat_base: DataFrame, hours: int, as_of) -> DataFrame:
+    """Distinct readings in the ``hours`` before ``as_of``, with ``h``:
     the point (1..hours) whose hour-long interval holds them."""
-    as_of = threat_base.agg(F.max("ts").alias("as_of"))
+    as_of = _as_of(threat_base, as_of)
     tb = threat_base.select("ts", "site_id", "base", "source")
     x = _one(tb).join(F.broadcast(_one(as_of)), "_one").drop("_one")
     diff = F.unix_micros("as_of") - F.unix_micros("ts")
@@ -117,12 +124,13 @@ def _valid_base() -> F.Column:
 
 def threat_timeline(threat_base: DataFrame, packets: DataFrame, hours: int = 24,
                     weight: float = 10.0, threshold: int = C.DEFAULT_THRESHOLD,
-                    cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
-    """Hourly points before the latest reading: mean base level plus
-    ``weight`` per active alert, with the threshold alongside."""
-    as_of = threat_base.agg(F.max("ts").alias("as_of"))
-    spine = as_of.select("as_of", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("h"))
-    readings = _readings_window(threat_base, hours)
+                    cap: int = C.ACTIVE_ALERT_CAP, as_of=None) -> DataFrame:
+    """Hourly points before ``as_of`` (default: the latest reading): mean base
+    level plus ``weight`` per active alert, with the threshold alongside.
+    Points are not hour-aligned and the present is excluded."""
+    spine = _as_of(threat_base, as_of).select(
+        "as_of", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("h"))
+    readings = _readings_window(threat_base, hours, as_of)
     per_h = readings.groupBy("h").agg(F.avg(_valid_base()).alias("_avg"))
     active = admitted_count(packets, threshold).select(C.capped("admitted", cap).alias("active"))
     x = (spine.join(per_h, "h", "left")
@@ -138,14 +146,14 @@ def threat_timeline(threat_base: DataFrame, packets: DataFrame, hours: int = 24,
 def site_threat_timeline(threat_base: DataFrame, packets: DataFrame, feeds: DataFrame,
                          sites: DataFrame, hours: int = 24, weight: float = 10.0,
                          threshold: int = C.DEFAULT_THRESHOLD,
-                         cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
-    """Per-site hourly points: the site's mean base level plus ``weight`` per
-    active alert at that site."""
-    as_of = threat_base.agg(F.max("ts").alias("as_of"))
-    spine = (_one(sites.select("site_id")).join(F.broadcast(_one(as_of)), "_one")
+                         cap: int = C.ACTIVE_ALERT_CAP, as_of=None) -> DataFrame:
+    """Per-site hourly points before ``as_of`` (default: the latest reading):
+    the site's mean base level plus ``weight`` per active alert at that site."""
+    spine = (_one(sites.select("site_id")).join(F.broadcast(_one(_as_of(threat_base, as_of))),
+                                                "_one")
              .select("site_id", "as_of",
                      F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("h")))
-    readings = _readings_window(threat_base, hours)
+    readings = _readings_window(threat_base, hours, as_of)
     per_h = readings.groupBy("site_id", "h").agg(F.avg(_valid_base()).alias("_avg"))
     counts = site_alert_counts(packets, feeds, threshold)
     x = spine.join(per_h, ["site_id", "h"], "left").join(counts, "site_id", "left")

@@ -145,7 +145,7 @@ def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def read_packet_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+def packet_csv_scan(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read headered packet CSV export files under ``path`` into packet rows.
 
     Each file is read whole so that its own header names its columns

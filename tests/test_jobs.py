@@ -145,7 +145,7 @@ def test_packet_csv_ingest_quarantines_and_handles_absent_input(spark, tmp_path)
     assert good.schema == capture_csv.PACKET_ROW_SCHEMA and good.count() == 0
 
 
-def test_read_packet_csv_files(spark, tmp_path):
+def test_packet_csv_scan_files(spark, tmp_path):
     # Made-up export files with different column orders and a header-only file.
     folder = tmp_path / "exports"
     folder.mkdir()
@@ -157,9 +157,9 @@ def test_read_packet_csv_files(spark, tmp_path):
         "Flags,Protocol,Time,response_time,Destination,Source\r\n"
         "SYN,TCP,1.25,NA,10.0.0.8,10.0.0.2\r\n")
     (folder / "c.csv").write_text("Time,Source\n")
-    rows = capture_csv.read_packet_csv(spark, str(folder)).collect()
+    rows = capture_csv.packet_csv_scan(spark, str(folder)).collect()
     got = sorted(tuple(r) for r in rows)
     assert got == [("a.csv", 2, 0.5, "10.0.0.1", "10.0.0.9", "MODBUS", "READ,COILS", 0.02, 1),
                    ("b.csv", 2, 1.25, "10.0.0.2", "10.0.0.8", "TCP", "SYN", None, None)]
-    missing = capture_csv.read_packet_csv(spark, str(tmp_path / "none"), missing_ok=True)
+    missing = capture_csv.packet_csv_scan(spark, str(tmp_path / "none"), missing_ok=True)
     assert missing.count() == 0 and missing.schema == capture_csv.PACKET_ROW_SCHEMA

@@ -44,3 +44,17 @@ CASES = [
 def test_packet_view_matches_sql(spark, fn, sql, which, sf001, odd_dir):
     data_dir = sf001 if which == "sf0.01" else odd_dir
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+ZONED = [(P.command_log, P.COMMAND_LOG_SQL), (P.alert_rate_hourly, P.ALERT_RATE_HOURLY_SQL),
+         (P.format_alerts, P.FORMAT_ALERTS_SQL), (P.recent_anomalies, P.RECENT_ANOMALIES_SQL),
+         (P.feed_silence, P.FEED_SILENCE_SQL)]
+
+
+@pytest.mark.parametrize("fn,sql", ZONED, ids=[c[0].__name__ for c in ZONED])
+def test_time_views_ignore_session_zone(spark, fn, sql, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(fn(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
