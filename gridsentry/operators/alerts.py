@@ -29,9 +29,6 @@ def label_packets(packets: DataFrame, fallback: Column | None = None,
                           .cast("int")))
 
 
-ALERT_COLUMNS = ["seq", "id", "type", "message", "confidence", "ts", "protocol"]
-
-
 def derive_alerts(packets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One critical alert per anomalous packet (before any threshold)."""
     return (packets.filter(C.is_anomalous("is_anomaly"))

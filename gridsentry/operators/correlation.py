@@ -11,10 +11,6 @@ from gridsentry.functions import columns as C
 from gridsentry.operators import ordered
 from gridsentry.operators.retention import distinct_rows, retain_last
 
-EDGE_COLUMNS = ["correlation_id", "from_seq", "to_seq", "from_ts", "to_ts", "from_lane",
-                "to_lane", "abnormal"]
-
-
 def classify_logs(logs: DataFrame) -> DataFrame:
     """Each distinct log with its status and abnormal flag."""
     d = distinct_rows(logs.select("seq", "source", "event"))

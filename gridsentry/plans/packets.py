@@ -367,9 +367,3 @@ FROM x GROUP BY feed_id
 
 def packet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.packet_quality_report(_packets(spark, data_dir))
-
-
-def admitted_alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the number of distinct admitted packets."""
-    return status.admitted_count(_packets(spark, data_dir))
-

@@ -107,7 +107,14 @@ def _strict_ok(t: str) -> bool:
 
 
 def test_packet_csv_ingest_matches_csv_module_parser(spark, sf001):
-    out = jobs.packet_csv_ingest(spark, sf001, out_path=_fresh("ingest"))
+    base = _fresh("ingest")
+    out = jobs.packet_csv_ingest(spark, sf001, out_path=base)
+    rejected = jobs.quarantine(spark, base)
+    counts = duck(sf001).sql(
+        "SELECT count(*) FILTER (WHERE line_no > 1 AND regexp_replace(text, '\r$', '') <> ''),"
+        " count(*) FROM capture_lines").fetchall()[0]
+    assert out.count() + rejected.count() == counts[0]
+    assert rejected.filter("reason IS NULL OR file_name IS NULL OR line_no IS NULL").count() == 0
     lines = pq.read_table(os.path.join(sf001, "capture_lines.parquet")).to_pylist()
     expected = _csv_module_parse([(r["file_name"], r["line_no"], r["text"]) for r in lines])
     got = spark_rows(out)
