@@ -224,9 +224,15 @@ def trailing_mean(df: DataFrame, value: str, out: str, preceding: int = 9,
 def running_count(df: DataFrame, flag: Column, out: str, by: Sequence[str] = (),
                   order: str = "seq", n_buckets: int | None = None,
                   min_split_rows: int | None = None,
-                  bounds_from: DataFrame | None = None) -> DataFrame:
-    """Number of rows with ``flag`` true at or before each row, per ``by``."""
-    plan, x, keys = _setup(df.withColumn("_f", flag.cast("long")), by, F.col(order),
+                  bounds_from: DataFrame | None = None,
+                  order_long: Column | None = None) -> DataFrame:
+    """Number of rows with ``flag`` true at or before each row, per ``by``.
+
+    ``order`` should be unique within a group; ``order_long`` is a long that
+    sorts like it (needed for timestamps: their epoch microseconds).
+    """
+    ov = order_long if order_long is not None else F.col(order)
+    plan, x, keys = _setup(df.withColumn("_f", flag.cast("long")), by, ov,
                            n_buckets, min_split_rows, bounds_from)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(order)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsentry.operators import alerts, latency, protocols, quality, status
+from gridsentry.operators import activity, alerts, latency, protocols, quality, status
 from gridsentry.operators.retention import distinct_rows, retain_last
 from gridsentry.sources import tables
 
@@ -367,3 +367,43 @@ FROM x GROUP BY feed_id
 
 def packet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.packet_quality_report(_packets(spark, data_dir))
+
+
+ALERT_BURSTS_SQL = f"""
+WITH a AS (SELECT feed_id, ts, count(*) AS n, max(confidence_score) AS conf
+           FROM {_DISTINCT} WHERE {_ADMIT} GROUP BY feed_id, ts),
+s AS (SELECT *, lag(ts) OVER (PARTITION BY feed_id ORDER BY ts) AS prev FROM a),
+b AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 600000000
+                         THEN 1 ELSE 0 END)
+                OVER (PARTITION BY feed_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM s)
+SELECT feed_id, CAST(burst AS BIGINT) AS burst, min(ts) AS burst_start, max(ts) AS burst_end,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds,
+       CAST(sum(n) AS BIGINT) AS alerts, CAST(max(conf) AS INTEGER) AS max_confidence
+FROM b GROUP BY feed_id, burst
+"""
+
+
+def alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.alert_bursts(_packets(spark, data_dir))
+
+
+PROTOCOL_COMMAND_PROFILE_SQL = f"""
+WITH d AS {_DISTINCT},
+m AS (SELECT max(ts) AS as_of FROM d),
+p AS (SELECT protocol, flags AS command, count(*) AS packets,
+             count(*) FILTER (WHERE epoch_us(as_of) - epoch_us(ts) < 86400000000) AS recent
+      FROM d, m GROUP BY ALL),
+t AS (SELECT protocol, sum(packets) AS tp, sum(recent) AS tr FROM p GROUP BY protocol)
+SELECT p.protocol, command, packets, recent AS recent_packets, packets / tp AS share,
+       CASE WHEN tr > 0 THEN recent / tr END AS recent_share,
+       packets = recent AND recent > 0 AS new_command,
+       NOT (packets = recent AND recent > 0) AND recent >= 3
+         AND coalesce(CASE WHEN tr > 0 THEN recent / tr END
+                      >= 3 * CASE WHEN tp - tr > 0 THEN (packets - recent) / (tp - tr) END,
+                      false) AS surge
+FROM p JOIN t ON p.protocol IS NOT DISTINCT FROM t.protocol
+"""
+
+
+def protocol_command_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.protocol_command_profile(_packets(spark, data_dir))

@@ -36,6 +36,8 @@ CASES = [
     (P.feed_silence, P.FEED_SILENCE_SQL),
     (P.duplicate_packet_report, P.DUPLICATE_PACKET_REPORT_SQL),
     (P.packet_quality_report, P.PACKET_QUALITY_REPORT_SQL),
+    (P.alert_bursts, P.ALERT_BURSTS_SQL),
+    (P.protocol_command_profile, P.PROTOCOL_COMMAND_PROFILE_SQL),
 ]
 
 

@@ -45,6 +45,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 UNKEYED = [packets.response_baseline_all, logs.late_log_report]
 KEYED = [packets.response_baseline_by_feed, packets.latency_deviation, packets.feed_silence,
+         packets.alert_bursts,
          packets.packet_quality_report, logs.correlation_edges_all]
 
 
@@ -68,3 +69,29 @@ def test_unkeyed_ordered_scans_split_the_table(spark, sf0001, fn):
 def test_keyed_ordered_scans_stay_partitioned(spark, sf0001, fn):
     plan = _split_plan(spark, fn, sf0001)
     assert "Window [" in plan and "SinglePartition" not in plan
+
+
+SPLIT_CASES = [
+    (packets.response_baseline_all, packets.RESPONSE_BASELINE_ALL_SQL),
+    (packets.response_baseline_by_feed, packets.RESPONSE_BASELINE_BY_FEED_SQL),
+    (packets.latency_deviation, packets.LATENCY_DEVIATION_SQL),
+    (packets.feed_silence, packets.FEED_SILENCE_SQL),
+    (packets.packet_quality_report, packets.PACKET_QUALITY_REPORT_SQL),
+    (packets.alert_bursts, packets.ALERT_BURSTS_SQL),
+    (logs.correlation_edges_all, logs.LOG_CORRELATION_EDGES_SQL),
+    (logs.late_log_report, logs.LATE_LOG_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", SPLIT_CASES, ids=[c[0].__name__ for c in SPLIT_CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_split_ordered_scans_match_sql(spark, fn, sql, which, sf001, odd_dir):
+    from tests.compare import assert_same
+    from tests.conftest import duck
+
+    data_dir = sf001 if which == "sf0.01" else odd_dir
+    spark.conf.set(MIN_SPLIT_ROWS_CONF, "0")
+    try:
+        assert_same(fn(spark, data_dir), duck(data_dir), sql)
+    finally:
+        spark.conf.unset(MIN_SPLIT_ROWS_CONF)
