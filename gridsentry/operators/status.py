@@ -65,11 +65,15 @@ def _status(active: str, escalated: str) -> F.Column:
     return F.when(F.col(active) > 2, F.col(escalated)).otherwise(F.lit(NORMAL))
 
 
-def site_status(sites: DataFrame, packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
-                cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
+def site_status(sites: DataFrame, packets: DataFrame | None, threshold: int = C.DEFAULT_THRESHOLD,
+                cap: int = C.ACTIVE_ALERT_CAP, admitted: DataFrame | None = None) -> DataFrame:
     """Every site shows its escalated status once more than two alerts are active
-    anywhere; otherwise Normal."""
-    active = admitted_count(packets, threshold).select(C.capped("admitted", cap).alias("active"))
+    anywhere; otherwise Normal.
+
+    ``admitted`` may carry a precomputed one-row ``admitted`` count.
+    """
+    counts = admitted if admitted is not None else admitted_count(packets, threshold)
+    active = counts.select(C.capped("admitted", cap).alias("active"))
     s = sites.select("site_id", "name", "lat", "lon", "escalated_status", "rated_load")
     return (_one(s).join(F.broadcast(_one(active)), "_one")
             .select("site_id", "name", "lat", "lon",
@@ -122,17 +126,20 @@ def _valid_base() -> F.Column:
     return F.when(~F.isnan("base"), F.col("base"))
 
 
-def threat_timeline(threat_base: DataFrame, packets: DataFrame, hours: int = 24,
+def threat_timeline(threat_base: DataFrame, packets: DataFrame | None, hours: int = 24,
                     weight: float = 10.0, threshold: int = C.DEFAULT_THRESHOLD,
-                    cap: int = C.ACTIVE_ALERT_CAP, as_of=None) -> DataFrame:
+                    cap: int = C.ACTIVE_ALERT_CAP, as_of=None,
+                    admitted: DataFrame | None = None) -> DataFrame:
     """Hourly points before ``as_of`` (default: the latest reading): mean base
     level plus ``weight`` per active alert, with the threshold alongside.
-    Points are not hour-aligned and the present is excluded."""
+    Points are not hour-aligned and the present is excluded.  ``admitted``
+    may carry a precomputed one-row ``admitted`` count."""
     spine = _as_of(threat_base, as_of).select(
         "as_of", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("h"))
     readings = _readings_window(threat_base, hours, as_of)
     per_h = readings.groupBy("h").agg(F.avg(_valid_base()).alias("_avg"))
-    active = admitted_count(packets, threshold).select(C.capped("admitted", cap).alias("active"))
+    counts = admitted if admitted is not None else admitted_count(packets, threshold)
+    active = counts.select(C.capped("admitted", cap).alias("active"))
     x = (spine.join(per_h, "h", "left")
          .withColumn("_one", F.lit(1)).join(F.broadcast(_one(active)), "_one"))
     base_avg = F.coalesce(F.col("_avg"), F.lit(0.0))

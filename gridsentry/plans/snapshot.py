@@ -3,9 +3,14 @@
 ``monitor_snapshot`` evaluates every monitor view as of a packet arrival
 point and a log arrival point (by default the newest of each): active
 alerts, system metrics, site status, the latency baseline, the traffic mix,
-the threat timeline and the correlation edges.  Rows are ``(view, item,
-payload)`` with the view's row as JSON, so one table holds views of
-different shapes and can be written or served as one snapshot.
+the threat timeline, the correlation edges and the advisory lines.  Rows are
+``(view, item, payload)`` with the view's row as JSON, so one table holds
+views of different shapes and can be written or served as one snapshot.
+
+The views share work: one aggregation over the packets yields the admitted
+alert count and the newest packet's protocol and response time, which feed
+the metrics, advisories, site status and timeline; one retention of the
+newest 500 packets feeds the traffic mix and the 60-packet baseline.
 """
 
 from __future__ import annotations
@@ -13,9 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridsentry.functions import columns as C
 from gridsentry.operators import alerts, correlation, latency, protocols, status
+from gridsentry.operators.retention import retain_last
 from gridsentry.sources import tables
 
+MIX_WINDOW = 500
+BASELINE_WINDOW = 60
+
 
 def _as_rows(view: str, df: DataFrame, order: list[str]) -> DataFrame:
     payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
@@ -24,23 +34,50 @@ def _as_rows(view: str, df: DataFrame, order: list[str]) -> DataFrame:
                      payload.alias("payload"))
 
 
+def _packet_stats(packets: DataFrame, threshold: int) -> DataFrame:
+    """One row: admitted count, newest protocol and response, packet count."""
+    adm = C.is_admitted(threshold=threshold)
+    return packets.agg(
+        F.count_distinct(F.when(adm, F.col("seq"))).alias("admitted"),
+        F.max_by(F.col("protocol"), F.col("seq")).alias("_p"),
+        F.max_by(C.truncated_ms("response_time"), F.col("seq")).alias("last_ping_ms"),
+        F.count(F.lit(1)).alias("_n"))
+
+
 def monitor_views(packets: DataFrame, logs: DataFrame, sites: DataFrame,
                   threat_base: DataFrame, packet_seq: int | None = None,
-                  log_seq: int | None = None) -> DataFrame:
+                  log_seq: int | None = None,
+                  threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
     """All monitor views as of the given arrival points (inclusive)."""
     if packet_seq is not None:
         packets = packets.filter(F.col("seq") <= packet_seq)
     if log_seq is not None:
         logs = logs.filter(F.col("seq") <= log_seq)
+    stats = _packet_stats(packets, threshold).cache()
+    metrics = stats.select(C.capped("admitted").alias("active_threats"),
+                           F.lit(threshold).cast("int").alias("threshold"),
+                           F.col("last_ping_ms").cast("long"))
+    lines = F.array_compact(F.array(
+        F.when(F.col("_n") > 0, F.struct(F.lit(1).alias("position"), F.concat(
+            F.lit("Insight: Monitoring "), C.or_missing("_p"), F.lit(" traffic.")
+        ).alias("message"))),
+        F.when(F.col("admitted") > 0, F.struct(F.lit(2).alias("position"),
+                                               F.lit(status.ACTION).alias("message")))))
+    advice = stats.select(F.explode(lines).alias("_l")).select(
+        F.col("_l.position").cast("int").alias("position"), "_l.message")
+    recent = retain_last(packets.select("seq", "protocol", "is_anomaly", "response_time"),
+                         MIX_WINDOW).cache()
     views = [
-        _as_rows("alerts", alerts.active_alerts(packets), ["rank"]),
-        _as_rows("metrics", status.system_metrics(packets), ["active_threats"]),
-        _as_rows("sites", status.site_status(sites, packets), ["site_id"]),
-        _as_rows("baseline", latency.response_baseline(packets), ["position"]),
-        _as_rows("mix", protocols.protocol_mix(packets), ["protocol", "traffic_type"]),
-        _as_rows("timeline", status.threat_timeline(threat_base, packets), ["point_ts"]),
+        _as_rows("alerts", alerts.active_alerts(packets, threshold), ["rank"]),
+        _as_rows("metrics", metrics, ["active_threats"]),
+        _as_rows("sites", status.site_status(sites, None, admitted=stats), ["site_id"]),
+        _as_rows("baseline", latency.response_baseline(recent, last=BASELINE_WINDOW),
+                 ["position"]),
+        _as_rows("mix", protocols.protocol_mix(recent, last=None), ["protocol", "traffic_type"]),
+        _as_rows("timeline", status.threat_timeline(threat_base, None, admitted=stats),
+                 ["point_ts"]),
         _as_rows("correlations", correlation.correlation_edges(logs), ["from_ts", "from_seq"]),
-        _as_rows("insights", status.insights(packets), ["position"]),
+        _as_rows("insights", advice, ["position"]),
     ]
     out = views[0]
     for v in views[1:]:

@@ -130,3 +130,25 @@ def test_host_components_match_sql(spark, sf001):
     from tests.compare import assert_same
 
     assert_same(A.host_components(spark, sf001), duck(sf001), A.HOST_COMPONENTS_SQL)
+
+
+def test_monitor_snapshot_views_equal_standalone_views(spark, sf001):
+    import json
+
+    from gridsentry.plans import logs as L
+    from gridsentry.plans import sites as S
+
+    rows = snapshot.monitor_snapshot(spark, sf001).collect()
+    by_view = {}
+    for r in rows:
+        by_view.setdefault(r["view"], []).append(json.loads(r["payload"]))
+    standalone = {"alerts": P.active_alerts, "metrics": P.system_metrics,
+                  "sites": S.site_status, "baseline": P.response_baseline,
+                  "mix": P.protocol_mix, "timeline": S.threat_timeline,
+                  "correlations": L.correlation_edges, "insights": P.insights}
+    for view, fn in standalone.items():
+        df = fn(spark, sf001)
+        want = sorted(json.dumps(json.loads(j), sort_keys=True)
+                      for j in df.toJSON().collect())
+        got = sorted(json.dumps(d, sort_keys=True) for d in by_view[view])
+        assert got == want, view
