@@ -7,6 +7,7 @@ written table read back, so the result is what downstream readers see.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.functions import columns as C
@@ -78,10 +79,12 @@ def packet_table_merge(spark: SparkSession, data_dir: str,
 
 
 def ingest_capture_lines(lines: DataFrame, out_path: str, rejects_path: str) -> None:
-    """Parse export lines; write typed packet rows and quarantined lines."""
-    rows, rejects = capture_csv.parse_capture_lines(lines)
+    """Parse export lines once; write typed packet rows and quarantined lines."""
+    checked = capture_csv.check_capture_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, rejects = capture_csv.split_checked(checked)
     write_table(rows, out_path, sort_by="file_name")
     write_table(rejects, rejects_path)
+    checked.unpersist()
 
 
 def packet_csv_ingest(spark: SparkSession, data_dir: str,

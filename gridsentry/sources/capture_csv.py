@@ -94,15 +94,16 @@ def _unquote(f: Column) -> Column:
 
 def _cell(fields: str, header: str, name: str) -> Column:
     idx = F.array_position(F.col(header), F.lit(name))
-    v = F.when(idx > 0, F.element_at(F.col(fields), idx.cast("int")))
+    v = F.when(idx > 0, F.try_element_at(F.col(fields), idx.cast("int")))
     return F.when(v.isin(*NULL_TOKENS), F.lit(None)).otherwise(v)
 
 
-def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split export lines into (packet rows, rejected lines).
+def check_capture_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank data line with its typed-to-be cells and ``reason``
+    (null when the line is accepted).
 
-    ``lines`` has ``file_name, line_no, text``.  Blank lines give nothing;
-    header-only files give no rows.
+    ``lines`` has ``file_name, line_no, text``.  Blank lines and headers give
+    nothing; header-only files give no rows.
     """
     x = lines.select("file_name", "line_no",
                      _clean_text(F.col("text"), F.col("line_no")).alias("text"))
@@ -122,8 +123,12 @@ def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(rt.isNotNull() & ~rt.rlike(DECIMAL_PATTERN), F.lit("bad_response_time"))
               .when(lab.isNotNull() & (~lab.rlike(INTEGER_PATTERN) | lab.try_cast("int").isNull()),
                     F.lit("bad_is_anomaly")))
-    checked = joined.select("file_name", "line_no", "text",
-                            *[v.alias(c) for c, v in vals.items()], reason.alias("reason"))
+    return joined.select("file_name", "line_no", "text",
+                         *[v.alias(c) for c, v in vals.items()], reason.alias("reason"))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(packet rows, rejected lines) of checked export lines."""
     rows = checked.filter(F.col("reason").isNull()).select(
         "file_name", "line_no",
         F.col("capture_time").try_cast("double").alias("capture_time"),
@@ -135,6 +140,11 @@ def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def parse_capture_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split export lines into (packet rows, rejected lines)."""
+    return split_checked(check_capture_lines(lines))
+
+
 def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
     """The export-line table at ``path``; an absent table reads as empty."""
     try:

@@ -364,9 +364,11 @@ def start_csv_ingest(exports: DataFrame, table: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Parse each landed export file once into packet rows and rejected lines."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = capture_csv.parse_capture_lines(capture_csv.file_lines(batch))
+        checked = capture_csv.check_capture_lines(capture_csv.file_lines(batch)).persist()
+        rows, rejects = capture_csv.split_checked(checked)
         S.write_version(rows, f"{table}/packets", batch_id)
         S.write_version(rejects, f"{table}/rejected", batch_id)
+        checked.unpersist()
     return _for_each_batch(exports, step, checkpoint, trigger)
 
 
