@@ -72,8 +72,10 @@ def newest_keys(df: DataFrame, n: int, key: str = "seq",
 def _semi_join_keys(df: DataFrame, keys: DataFrame, on: list[str], bounded: bool) -> DataFrame:
     if bounded:
         return df.join(F.broadcast(keys), on=on, how="left_semi")
-    keys = keys.cache()
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    from gridsentry.session import cut_lineage
+
+    keys = cut_lineage(keys)
+    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
         return df.join(F.broadcast(keys), on=on, how="left_semi")
     return df.join(keys, on=on, how="left_semi")
 

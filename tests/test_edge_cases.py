@@ -208,3 +208,11 @@ def test_grouped_views_equal_per_group_runs(spark, odd_dir):
             want = sorted((tuple(r) for r in fn(logs.filter(F.col("site_id").eqNullSafe(s)))
                            .collect()), key=repr)
             assert got == want, (fn.__name__, s)
+
+
+def test_command_line_runner_writes_a_view(spark, sf0001, tmp_path):
+    from gridsentry import cli
+
+    out = tmp_path / "mix"
+    cli.main(["protocol_mix", "--data", sf0001, "--out", str(out)])
+    assert spark.read.parquet(str(out)).columns == ["protocol", "traffic_type", "count"]
