@@ -28,7 +28,7 @@ VIEWS = {
         "log_source_hourly")},
     **{name: getattr(sites, name) for name in (
         "site_status", "site_alert_status", "threat_timeline", "site_threat_timeline",
-        "threat_base_hourly")},
+        "threat_base_hourly", "site_response_baseline")},
     **{name: getattr(analytics, name) for name in (
         "approx_response_quantiles", "approx_distinct_sources", "approx_heavy_sources",
         "approx_destination_fanout", "host_components", "blast_radius",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.functions import columns as C
 from gridsentry.operators import ordered
+from gridsentry.operators.joins import small_side
 from gridsentry.operators.retention import distinct_rows, retain_last
 
 
@@ -41,6 +42,24 @@ def response_baseline_all(packets: DataFrame, window: int = 10, by: list[str] |
     return y.select(*by, "position", "seq", "actual", "baseline")
 
 
+def site_response_baseline(packets: DataFrame, feeds: DataFrame, window: int = 10,
+                           n_buckets: int | None = None) -> DataFrame:
+    """Trailing ``window``-packet mean response time per site over all history.
+
+    Packets belong to the site of their feed (the feed table is a small
+    dimension, broadcast behind a size check); packets of unknown feeds are
+    left out.  A busy site is split into ranges of arrival like any hot group.
+    """
+    f = small_side(feeds.select("feed_id", "site_id"))
+    d = distinct_rows(packets.select("seq", "feed_id", "response_time"))
+    x = d.join(f, "feed_id").select("site_id", "seq",
+                                    C.finite_or_null("response_time").alias("actual"))
+    raw = packets.select("seq", "feed_id").join(f, "feed_id").select("seq", "site_id")
+    y = ordered.trailing_mean(x, "actual", "baseline", preceding=window - 1, by=["site_id"],
+                              position="position", n_buckets=n_buckets, bounds_from=raw)
+    return y.select("site_id", "position", "seq", "actual", "baseline")
+
+
 def latency_deviation(packets: DataFrame, factor: float = 3.0, window: int = 10,
                       n_buckets: int | None = None) -> DataFrame:
     """Packets whose response time exceeds ``factor`` x the mean of the

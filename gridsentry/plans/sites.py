@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsentry.operators import status
+from gridsentry.operators import latency, status
 from gridsentry.sources import tables
 
 _ADMITTED = ("(SELECT DISTINCT seq, feed_id FROM packets WHERE coalesce(is_anomaly = 1, false) "
@@ -91,3 +91,18 @@ FROM {_READINGS} GROUP BY ALL
 
 def threat_base_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.threat_base_hourly(tables.threat_base(spark, data_dir))
+
+
+SITE_RESPONSE_BASELINE_SQL = """
+WITH d AS (SELECT f.site_id, p.seq,
+                  CASE WHEN isfinite(p.response_time) THEN p.response_time END AS actual
+           FROM (SELECT DISTINCT ON (seq) * FROM packets) p JOIN feeds f USING (feed_id))
+SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY seq) - 1 AS position, seq,
+       actual, avg(actual) OVER (PARTITION BY site_id ORDER BY seq ROWS 9 PRECEDING) AS baseline
+FROM d
+"""
+
+
+def site_response_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency.site_response_baseline(tables.packets(spark, data_dir),
+                                          tables.feeds(spark, data_dir))

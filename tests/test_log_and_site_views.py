@@ -25,6 +25,7 @@ CASES = [
     (S.threat_timeline, S.THREAT_TIMELINE_SQL),
     (S.site_threat_timeline, S.SITE_THREAT_TIMELINE_SQL),
     (S.threat_base_hourly, S.THREAT_BASE_HOURLY_SQL),
+    (S.site_response_baseline, S.SITE_RESPONSE_BASELINE_SQL),
 ]
 
 

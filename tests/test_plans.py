@@ -78,6 +78,7 @@ SPLIT_CASES = [
     (packets.feed_silence, packets.FEED_SILENCE_SQL),
     (packets.packet_quality_report, packets.PACKET_QUALITY_REPORT_SQL),
     (packets.alert_bursts, packets.ALERT_BURSTS_SQL),
+    (sites.site_response_baseline, sites.SITE_RESPONSE_BASELINE_SQL),
     (logs.correlation_edges_all, logs.LOG_CORRELATION_EDGES_SQL),
     (logs.late_log_report, logs.LATE_LOG_REPORT_SQL),
 ]
