@@ -331,6 +331,23 @@ def feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.feed_silence(_packets(spark, data_dir))
 
 
+LATENCY_FORECAST_SQL = f"""
+WITH x AS (SELECT feed_id, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour,
+                  response_time * 1000 AS ms
+           FROM {_DISTINCT} WHERE isfinite(response_time) AND response_time >= 0),
+h AS (SELECT feed_id, hour, avg(ms) AS mean_ms, count(*) AS n FROM x GROUP BY ALL),
+l AS (SELECT feed_id, max(hour) AS last_hour FROM h GROUP BY feed_id),
+j AS (SELECT h.*, l.last_hour, (epoch(l.last_hour) - epoch(h.hour)) / 3600 AS age
+      FROM h JOIN l USING (feed_id))
+SELECT feed_id, last_hour + INTERVAL 1 HOUR AS forecast_hour,
+       sum(pow(0.5, age / 6) * mean_ms) / sum(pow(0.5, age / 6)) AS forecast_ms,
+       avg(mean_ms) FILTER (WHERE floor(epoch(hour) / 3600) % 24
+                                  = floor(epoch(last_hour) / 3600 + 1) % 24) AS same_hour_ms,
+       count(*) AS history_hours, CAST(sum(n) AS BIGINT) AS history_packets
+FROM j WHERE age < 72 GROUP BY feed_id, last_hour
+"""
+
+
 def latency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_forecast(_packets(spark, data_dir))
 

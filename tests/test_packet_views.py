@@ -37,6 +37,7 @@ CASES = [
     (P.duplicate_packet_report, P.DUPLICATE_PACKET_REPORT_SQL),
     (P.packet_quality_report, P.PACKET_QUALITY_REPORT_SQL),
     (P.alert_bursts, P.ALERT_BURSTS_SQL),
+    (P.latency_forecast, P.LATENCY_FORECAST_SQL),
     (P.protocol_command_profile, P.PROTOCOL_COMMAND_PROFILE_SQL),
 ]
 
