@@ -70,3 +70,41 @@ def test_streams_survive_restart_and_equal_batch(spark, tmp_path):
     assert got == want
     dedup = J.read_sink(spark, str(tmp_path / "dedup"), PACKET_SCHEMA)
     assert dedup.count() == 120 and dedup.select("seq").distinct().count() == 120
+
+
+def test_monitor_streams_equal_batch_views(spark, tmp_path):
+    import pyarrow.parquet as pq_
+
+    from gridsentry.operators import correlation, status
+    from gridsentry.streaming import monitor
+
+    data = os.environ["TEST_DATA_DIR"]
+    packets_dir = tmp_path / "packets"
+    logs_dir = tmp_path / "logs"
+    packets_dir.mkdir()
+    logs_dir.mkdir()
+    for name, folder in (("packets", packets_dir), ("sensor_logs", logs_dir)):
+        t = pq_.read_table(os.path.join(data, "sf0.001", f"{name}.parquet"))
+        half = t.num_rows // 2
+        _put(folder, "a.parquet", t.slice(0, half), 2_000_000)
+        _put(folder, "b.parquet", t.slice(half), 2_000_100)
+    base = str(tmp_path / "monitor")
+    queries = monitor.start_monitor(spark, str(packets_dir), str(logs_dir), base,
+                                    trigger={"availableNow": True}, max_files_per_trigger=1)
+    assert all(not q.isActive for q in queries.values())
+    views = monitor.read_monitor(spark, base)
+    p = spark.read.parquet(os.path.join(data, "sf0.001", "packets.parquet"))
+    logs = spark.read.parquet(os.path.join(data, "sf0.001", "sensor_logs.parquet"))
+    assert sorted(map(tuple, views["metrics"].collect())) == \
+        sorted(map(tuple, status.system_metrics(p).collect()))
+    assert sorted(map(repr, views["edges"].collect())) == \
+        sorted(map(repr, correlation.correlation_edges(logs).collect()))
+    assert views["alerts"].count() == 20
+
+
+def _put(folder, name, table, stamp):
+    import pyarrow.parquet as pq_
+
+    path = os.path.join(str(folder), name)
+    pq_.write_table(table, path)
+    os.utime(path, (stamp, stamp))
