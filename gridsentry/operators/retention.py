@@ -53,14 +53,74 @@ def _local_newest(n: int, key: str, by: Sequence[str]):
     return reduce_partition
 
 
+# Largest per-group row limit Spark applies map-side (WindowGroupLimit).
+MAX_GROUP_LIMIT = 1000
+
+
+def _semi_join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str],
+                      broadcast: bool = False) -> DataFrame:
+    """Rows of ``df`` whose group (null-safe on ``by``) is in ``groups``."""
+    right = groups.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)])
+    if broadcast:
+        right = F.broadcast(right)
+    cond = None
+    for i, c in enumerate(by):
+        e = F.col(c).eqNullSafe(F.col(f"_g{i}"))
+        cond = e if cond is None else cond & e
+    return df.join(right, cond, "left_semi")
+
+
+def _newest_keys_jvm(df: DataFrame, n: int, key: str, by: list[str]):
+    """Per-group newest keys from a map-side-limited window, when exact.
+
+    Each group's newest ``m`` = ``n`` + slack rows are kept by a row-number
+    window that Spark limits per partition before the shuffle.  A group
+    whose kept rows hold ``n`` distinct keys, or that has fewer than ``m``
+    rows, is exact.  Returns (keys of exact groups, groups still to do).
+    """
+    from gridsentry.session import cut_lineage
+
+    m = n + max(16, n // 4)
+    w = Window.partitionBy(*by).orderBy(F.col(key).desc())
+    top = cut_lineage(df.select(*by, key).filter(F.col(key).isNotNull())
+                      .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= m))
+    stats = top.groupBy(*by).agg(F.count(F.lit(1)).alias("_c"),
+                                 F.count_distinct(key).alias("_d"))
+    exact = F.col("_d") >= n if n <= m else F.lit(False)
+    done = stats.filter(exact | (F.col("_c") < m)).select(*by)
+    todo = stats.filter(~(exact | (F.col("_c") < m))).select(*by)
+    kept = _semi_join_groups(top, done, by).select(*by, key).distinct()
+    kw = Window.partitionBy(*by).orderBy(F.col(key).desc())
+    keys = kept.withColumn("_r", F.row_number().over(kw)).filter(F.col("_r") <= n).drop("_r")
+    return keys, todo
+
+
 def newest_keys(df: DataFrame, n: int, key: str = "seq",
                 by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` largest distinct ``key`` values (per ``by`` group).
 
-    Work per partition is bounded by ``n`` rows per group; only those
-    candidates cross the network.
+    With groups, a JVM window limited map-side settles every group whose
+    newest rows are not crowded by copies; the rest, and the unkeyed case,
+    reduce each partition to its own ``n`` newest distinct keys per group
+    (bounded work per partition) before ranking the candidates.
     """
     by = list(by)
+    if by and n + max(16, n // 4) <= MAX_GROUP_LIMIT:
+        from gridsentry.session import cut_lineage
+
+        keys, todo = _newest_keys_jvm(df, n, key, by)
+        if todo.limit(1).count() == 0:
+            return keys
+        from gridsentry.operators.joins import MAX_BROADCAST_ROWS
+
+        todo = cut_lineage(todo)
+        small = todo.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        rest = _semi_join_groups(df, todo, by, broadcast=small)
+        return keys.unionByName(_newest_keys_python(rest, n, key, by))
+    return _newest_keys_python(df, n, key, by)
+
+
+def _newest_keys_python(df: DataFrame, n: int, key: str, by: list[str]) -> DataFrame:
     schema = df.select(*by, key).schema
     cands = df.select(*by, key).mapInPandas(_local_newest(n, key, by), schema).distinct()
     if not by:

@@ -216,3 +216,13 @@ def test_command_line_runner_writes_a_view(spark, sf0001, tmp_path):
     out = tmp_path / "mix"
     cli.main(["protocol_mix", "--data", sf0001, "--out", str(out)])
     assert spark.read.parquet(str(out)).columns == ["protocol", "traffic_type", "count"]
+
+
+def test_grouped_retention_with_copies_crowding_one_group(spark):
+    rows = [dict(feed_id=i % 2) for i in range(60)]
+    p = _packets(spark, rows)
+    crowded = p
+    for _ in range(40):
+        crowded = crowded.unionByName(p.filter("seq = 59"))
+    kept = retain_last(crowded, 10, by=["feed_id"]).collect()
+    assert sorted(r["seq"] for r in kept) == list(range(41, 61))
