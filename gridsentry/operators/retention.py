@@ -9,10 +9,12 @@ Without groups, a JVM top-``m`` (each task keeps its ``m`` largest keys, one
 task merges them; ``m`` is ``n`` plus slack for copies) finds the newest
 keys; when those rows hold ``n`` distinct keys they are exactly the ``n``
 newest, and they become an ``IN`` filter that Parquet turns into a row-group
-range, so the second scan reads only the newest row groups.  Otherwise
-(copies crowding the newest rows, or per-group retention) each partition reduces itself to its own ``n`` newest
-distinct keys per group, the candidates are ranked, and the winning keys (a
-set bounded by ``n`` per group) are broadcast into a semi-join.
+range, so the second scan reads only the newest row groups.  With groups, a
+row-number window that Spark limits to ``m`` rows per group inside each task
+(before the shuffle) does the same per group.  Only groups whose newest rows
+are crowded by copies fall back to a per-partition reduction (each partition
+keeps its ``n`` newest distinct keys per group); the winning keys, a set
+bounded by ``n`` per group, are then semi-joined back.
 """
 
 from __future__ import annotations
