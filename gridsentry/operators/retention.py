@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,12 +81,12 @@ def _newest_keys_jvm(df: DataFrame, n: int, key: str, by: list[str]):
     whose kept rows hold ``n`` distinct keys, or that has fewer than ``m``
     rows, is exact.  Returns (keys of exact groups, groups still to do).
     """
-    from gridsentry.session import cut_lineage
-
     m = n + max(16, n // 4)
     w = Window.partitionBy(*by).orderBy(F.col(key).desc())
-    top = cut_lineage(df.select(*by, key).filter(F.col(key).isNotNull())
-                      .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= m))
+    # At most m rows per group: small enough to keep for the two reads below.
+    top = (df.select(*by, key).filter(F.col(key).isNotNull())
+           .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= m)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     stats = top.groupBy(*by).agg(F.count(F.lit(1)).alias("_c"),
                                  F.count_distinct(key).alias("_d"))
     exact = F.col("_d") >= n if n <= m else F.lit(False)
@@ -108,14 +109,11 @@ def newest_keys(df: DataFrame, n: int, key: str = "seq",
     """
     by = list(by)
     if by and n + max(16, n // 4) <= MAX_GROUP_LIMIT:
-        from gridsentry.session import cut_lineage
-
         keys, todo = _newest_keys_jvm(df, n, key, by)
         if todo.limit(1).count() == 0:
             return keys
         from gridsentry.operators.joins import MAX_BROADCAST_ROWS
 
-        todo = cut_lineage(todo)
         small = todo.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
         rest = _semi_join_groups(df, todo, by, broadcast=small)
         return keys.unionByName(_newest_keys_python(rest, n, key, by))
@@ -134,9 +132,7 @@ def _newest_keys_python(df: DataFrame, n: int, key: str, by: list[str]) -> DataF
 def _semi_join_keys(df: DataFrame, keys: DataFrame, on: list[str], bounded: bool) -> DataFrame:
     if bounded:
         return df.join(F.broadcast(keys), on=on, how="left_semi")
-    from gridsentry.session import cut_lineage
-
-    keys = cut_lineage(keys)
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
     if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
         return df.join(F.broadcast(keys), on=on, how="left_semi")
     return df.join(keys, on=on, how="left_semi")
