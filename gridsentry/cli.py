@@ -20,7 +20,8 @@ VIEWS = {
         "protocol_mix_by_feed", "command_log", "recent_anomalies", "response_baseline",
         "response_baseline_all", "response_baseline_by_feed", "latency_deviation",
         "latency_forecast", "feed_silence", "duplicate_packet_report",
-        "packet_quality_report", "alert_bursts", "protocol_command_profile")},
+        "packet_quality_report", "alert_bursts", "protocol_command_profile",
+        "new_connections")},
     "retain_last": packets.retain_last_packets,
     **{name: getattr(logs, name) for name in (
         "classify_logs", "source_timeline", "merge_logs", "correlation_chains",

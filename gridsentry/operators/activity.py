@@ -71,3 +71,27 @@ def protocol_command_profile(packets: DataFrame, recent_hours: int = 24,
                     F.col("recent_packets").cast("long"), share.alias("share"),
                     recent_share.alias("recent_share"), new_command.alias("new_command"),
                     surge.alias("surge"))
+
+
+def new_connections(packets: DataFrame, recent_hours: int = 24) -> DataFrame:
+    """Source-destination pairs first seen in the last ``recent_hours`` before
+    the newest packet, with when they first appeared, how many packets they
+    carried and how many of those were labelled anomalous.
+
+    Addresses are compared exactly; pairs with a null or empty address are
+    left out.  One aggregation per pair (combined map-side) and a one-row
+    broadcast of the newest time.
+    """
+    d = distinct_rows(packets.select("seq", "ts", "source", "destination", "is_anomaly"))
+    d = d.filter(F.col("source").isNotNull() & (F.col("source") != "")
+                 & F.col("destination").isNotNull() & (F.col("destination") != ""))
+    pairs = d.groupBy("source", "destination").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("packets"), F.count_if(C.is_anomalous()).alias("anomalous"))
+    as_of = d.agg(F.max("ts").alias("_as_of")).withColumn("_one", F.lit(1))
+    x = pairs.withColumn("_one", F.lit(1)).join(F.broadcast(as_of), "_one")
+    recent = (F.unix_micros("_as_of") - F.unix_micros("first_seen")) < F.lit(
+        recent_hours * HOUR_US)
+    return x.filter(recent).select("source", "destination", "first_seen", "last_seen",
+                                   F.col("packets").cast("long"),
+                                   F.col("anomalous").cast("long"))

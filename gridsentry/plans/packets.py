@@ -424,3 +424,19 @@ FROM p JOIN t ON p.protocol IS NOT DISTINCT FROM t.protocol
 
 def protocol_command_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.protocol_command_profile(_packets(spark, data_dir))
+
+
+NEW_CONNECTIONS_SQL = f"""
+WITH d AS (SELECT * FROM {_DISTINCT}
+           WHERE source <> '' AND destination <> ''),
+m AS (SELECT max(ts) AS as_of FROM d),
+p AS (SELECT source, destination, min(ts) AS first_seen, max(ts) AS last_seen,
+             count(*) AS packets, CAST(count(*) FILTER (WHERE {_ANOM}) AS BIGINT) AS anomalous
+      FROM d GROUP BY ALL)
+SELECT source, destination, first_seen, last_seen, packets, anomalous
+FROM p, m WHERE epoch_us(as_of) - epoch_us(first_seen) < 86400000000
+"""
+
+
+def new_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.new_connections(_packets(spark, data_dir))

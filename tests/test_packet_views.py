@@ -38,6 +38,7 @@ CASES = [
     (P.packet_quality_report, P.PACKET_QUALITY_REPORT_SQL),
     (P.alert_bursts, P.ALERT_BURSTS_SQL),
     (P.latency_forecast, P.LATENCY_FORECAST_SQL),
+    (P.new_connections, P.NEW_CONNECTIONS_SQL),
     (P.protocol_command_profile, P.PROTOCOL_COMMAND_PROFILE_SQL),
 ]
 
