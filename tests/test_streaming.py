@@ -108,3 +108,34 @@ def _put(folder, name, table, stamp):
     path = os.path.join(str(folder), name)
     pq_.write_table(table, path)
     os.utime(path, (stamp, stamp))
+
+
+def test_csv_export_stream_reads_each_file_once(spark, tmp_path):
+    from gridsentry.sources import capture_csv
+
+    landing = tmp_path / "exports"
+    landing.mkdir()
+    # Made-up export files.
+    text_a = "Time,Source,Destination,Protocol,Flags,response_time,is_anomaly\n" \
+             "0.1,10.0.0.1,10.0.0.2,TCP,SYN,0.01,0\n0.2,10.0.0.1,10.0.0.2,TCP,ACK,0.02,1\n"
+    text_b = "Protocol,Time,Source,Destination,Flags,response_time\nDNP3,1.5,a,b,READ,x\n"
+    (landing / "a.csv").write_text(text_a)
+    os.utime(landing / "a.csv", (3_000_000, 3_000_000))
+
+    def run():
+        s = src.csv_export_stream(spark, str(landing), max_files_per_trigger=1)
+        J.start_csv_ingest(s, str(tmp_path / "out"), str(tmp_path / "ck"))
+
+    run()
+    (landing / "b.csv").write_text(text_b)
+    os.utime(landing / "b.csv", (3_000_100, 3_000_100))
+    (landing / "a.csv").write_text(text_a)
+    os.utime(landing / "a.csv", (3_000_200, 3_000_200))
+    run()
+    rows = J.read_csv_ingest(spark, str(tmp_path / "out")).collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in rows) == [("a.csv", 2), ("a.csv", 3)]
+    rejects = J.read_csv_rejects(spark, str(tmp_path / "out")).collect()
+    assert [(r["file_name"], r["line_no"], r["reason"]) for r in rejects] == \
+        [("b.csv", 2, "bad_response_time")]
+    assert capture_csv.PACKET_ROW_SCHEMA.fieldNames() == \
+        J.read_csv_ingest(spark, str(tmp_path / "out")).columns
