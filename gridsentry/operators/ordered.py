@@ -93,11 +93,14 @@ class _Plan:
             min_split_rows = int(conf) if conf else MIN_SPLIT_ROWS
         src = bounds_from if bounds_from is not None else df
         n = n_buckets or _default_buckets(df)
-        total = src.count()
-        threshold = max(min_split_rows, total // max(n, 1))
-        self.split = n > 1 and total > threshold if by else n > 1 and total > min_split_rows
         self.hot = None
         self.expr = F.lit(0)
+        self.split = False
+        if n <= 1:
+            return
+        total = src.count()
+        threshold = max(min_split_rows, total // n)
+        self.split = total > threshold if by else total > min_split_rows
         if not self.split:
             return
         if by:

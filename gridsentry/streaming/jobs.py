@@ -289,36 +289,37 @@ def start_response_baseline(packets: DataFrame, table: str, checkpoint: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tail = S.read_version(spark, f"{table}/tail", batch_id - 1, BASELINE_SCHEMA)
+        tail = S.read_version(spark, f"{table}/tail", batch_id - 1, BASELINE_SCHEMA).cache()
         cnt = S.read_version(spark, f"{table}/dropped", batch_id - 1, DROPPED_SCHEMA).agg(
             F.coalesce(F.sum("dropped"), F.lit(0)).alias("d"),
             F.coalesce(F.sum("accepted"), F.lit(0)).alias("a"),
             F.max("max_seq").alias("m")).first()
         prev_dropped, prev_n, prev_max = int(cnt["d"]), int(cnt["a"]), cnt["m"]
-        rows = batch.select("seq", C.finite_or_null("response_time").alias("actual")).cache()
-        fresh = rows.dropDuplicates(["seq"])
-        if prev_max is not None:
-            fresh = fresh.filter(F.col("seq") > F.lit(prev_max))
-        fresh = fresh.cache()
-        n_rows, n_fresh = rows.count(), fresh.count()
+        rows = batch.select("seq", C.finite_or_null("response_time").alias("actual"))
+        above = F.col("seq") > F.lit(prev_max) if prev_max is not None else F.lit(True)
+        stats = rows.agg(F.count(F.lit(1)).alias("n"),
+                         F.count_distinct(F.when(above, F.col("seq"))).alias("fresh"),
+                         F.max(F.when(above, F.col("seq"))).alias("top")).first()
+        n_rows, n_fresh, new_max = int(stats["n"]), int(stats["fresh"]), stats["top"]
+        fresh = rows.filter(above).dropDuplicates(["seq"])
         n_tail = tail.count()
         both = tail.select("seq", "actual").unionByName(fresh)
+        small = n_tail + n_fresh <= ordered.MIN_SPLIT_ROWS
         out = ordered.trailing_mean(both, "actual", "baseline", preceding=keep,
-                                    position="_p")
+                                    position="_p", n_buckets=1 if small else None)
         out = (out.filter(F.col("_p") >= n_tail)
                .withColumn("position", (F.col("_p") - n_tail + prev_n).cast("long"))
                .select("position", "seq", "actual", "baseline")).cache()
         S.write_version(out, f"{table}/rows", batch_id)
         new_tail = retain_last(tail.unionByName(out), keep) if keep > 0 else tail.limit(0)
         S.write_version(new_tail, f"{table}/tail", batch_id)
-        new_max = fresh.agg(F.max("seq")).first()[0]
         top = max(x for x in (prev_max, new_max) if x is not None) if (
             prev_max is not None or new_max is not None) else None
         S.write_version(spark.createDataFrame(
             [(prev_dropped + n_rows - n_fresh, prev_n + n_fresh, top)], DROPPED_SCHEMA),
             f"{table}/dropped", batch_id)
-        for df in (rows, fresh, out):
-            df.unpersist()
+        out.unpersist()
+        tail.unpersist()
     return _for_each_batch(packets, step, checkpoint, trigger)
 
 
