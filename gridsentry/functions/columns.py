@@ -84,11 +84,11 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(1_000_000.0)
 
 
-def lane(source: str | Column = "source") -> Column:
+def lane(source: str | Column = "source", lanes=LANE_SOURCES) -> Column:
     """Timeline lane: 1 network, 2 scada, 3 sensor (exact text), else null."""
     s = col(source)
     expr = None
-    for i, name in enumerate(LANE_SOURCES, start=1):
+    for i, name in enumerate(lanes, start=1):
         expr = F.when(s == name, F.lit(i)) if expr is None else expr.when(s == name, F.lit(i))
     return expr.cast("int")
 

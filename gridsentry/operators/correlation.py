@@ -44,11 +44,13 @@ def merge_logs(*feeds: DataFrame, last: int | None = 200,
                        "source", F.col("event.status").alias("status"), "correlation_id")
 
 
-def source_timeline(logs: DataFrame, last: int = 200, by: Sequence[str] = ()) -> DataFrame:
-    """Retained logs of known sources on lanes 1-3, each lane in time order."""
+def source_timeline(logs: DataFrame, last: int = 200, by: Sequence[str] = (),
+                    lanes: Sequence[str] = C.LANE_SOURCES) -> DataFrame:
+    """Retained logs of known sources, one lane per source in ``lanes`` order
+    (network 1, scada 2, sensor 3 by default), each lane in time order."""
     by = list(by)
     kept = retain_last(logs.select("seq", *by, "ts", "source", "event"), last, by=by)
-    known = kept.withColumn("lane", C.lane("source")).filter(F.col("lane").isNotNull())
+    known = kept.withColumn("lane", C.lane("source", lanes)).filter(F.col("lane").isNotNull())
     w = Window.partitionBy(*by).orderBy("lane", "ts", "seq")
     return known.select(*by, F.row_number().over(w).cast("int").alias("position"), "seq",
                         "lane", F.initcap("source").alias("label"), "ts",

@@ -61,12 +61,17 @@ def insights(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
             .select(*by, F.col("_l.position").cast("int").alias("position"), "_l.message"))
 
 
-def _status(active: str, escalated: str) -> F.Column:
-    return F.when(F.col(active) > 2, F.col(escalated)).otherwise(F.lit(NORMAL))
+# More than this many active alerts escalate a site.
+ESCALATE_ABOVE = 2
+
+
+def _status(active: str, escalated: str, above: int = ESCALATE_ABOVE) -> F.Column:
+    return F.when(F.col(active) > above, F.col(escalated)).otherwise(F.lit(NORMAL))
 
 
 def site_status(sites: DataFrame, packets: DataFrame | None, threshold: int = C.DEFAULT_THRESHOLD,
-                cap: int = C.ACTIVE_ALERT_CAP, admitted: DataFrame | None = None) -> DataFrame:
+                cap: int = C.ACTIVE_ALERT_CAP, admitted: DataFrame | None = None,
+                escalate_above: int = ESCALATE_ABOVE) -> DataFrame:
     """Every site shows its escalated status once more than two alerts are active
     anywhere; otherwise Normal.
 
@@ -77,7 +82,7 @@ def site_status(sites: DataFrame, packets: DataFrame | None, threshold: int = C.
     s = sites.select("site_id", "name", "lat", "lon", "escalated_status", "rated_load")
     return (_one(s).join(F.broadcast(_one(active)), "_one")
             .select("site_id", "name", "lat", "lon",
-                    _status("active", "escalated_status").alias("status"),
+                    _status("active", "escalated_status", escalate_above).alias("status"),
                     F.col("rated_load").alias("load"), "active"))
 
 
@@ -92,7 +97,8 @@ def site_alert_counts(packets: DataFrame, feeds: DataFrame,
 
 def site_alert_status(sites: DataFrame, feeds: DataFrame, packets: DataFrame,
                       threshold: int = C.DEFAULT_THRESHOLD,
-                      cap: int = C.ACTIVE_ALERT_CAP) -> DataFrame:
+                      cap: int = C.ACTIVE_ALERT_CAP,
+                      escalate_above: int = ESCALATE_ABOVE) -> DataFrame:
     """Per-site status from that site's own admitted alerts."""
     counts = site_alert_counts(packets, feeds, threshold)
     s = sites.select("site_id", "name", "escalated_status")
@@ -100,7 +106,7 @@ def site_alert_status(sites: DataFrame, feeds: DataFrame, packets: DataFrame,
         "alerts", F.coalesce(F.col("alerts"), F.lit(0)).cast("long"))
     x = x.withColumn("active", C.capped("alerts", cap))
     return x.select("site_id", "name", "alerts", "active",
-                    _status("active", "escalated_status").alias("status"))
+                    _status("active", "escalated_status", escalate_above).alias("status"))
 
 
 def _as_of(threat_base: DataFrame, as_of) -> DataFrame:
