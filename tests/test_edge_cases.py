@@ -226,3 +226,18 @@ def test_grouped_retention_with_copies_crowding_one_group(spark):
         crowded = crowded.unionByName(p.filter("seq = 59"))
     kept = retain_last(crowded, 10, by=["feed_id"]).collect()
     assert sorted(r["seq"] for r in kept) == list(range(41, 61))
+
+
+def test_blast_radius_hops_and_empty_source_host(spark):
+    from gridsentry.operators import graph
+
+    # Made-up traffic: a -> b -> c -> d -> e, and an alert from an empty source.
+    p = _packets(spark, [
+        dict(source="a", destination="b", is_anomaly=1, confidence_score=90),
+        dict(source="b", destination="c"), dict(source="c", destination="d"),
+        dict(source="d", destination="e"), dict(source="b", destination="a"),
+        dict(source="", destination="a", is_anomaly=1, confidence_score=80),
+        dict(source=None, destination="a", is_anomaly=1, confidence_score=80)])
+    got = {r["source"]: (r["reach1"], r["reach2"], r["reach3"])
+           for r in graph.blast_radius(p).collect()}
+    assert got == {"a": (1, 2, 3), "": (0, 0, 0)}
