@@ -28,6 +28,7 @@ SELECT seq, source, event.status AS status, {_ABNORMAL} AS abnormal FROM {_DISTI
 
 
 def classify_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct log with its status and abnormal flag."""
     return correlation.classify_logs(_logs(spark, data_dir))
 
 
@@ -40,6 +41,7 @@ FROM {_LAST200} WHERE source IN ('network', 'scada', 'sensor')
 
 
 def source_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest 200 logs of known sources on lanes network 1, scada 2, sensor 3, in time order."""
     return correlation.source_timeline(_logs(spark, data_dir))
 
 
@@ -66,6 +68,8 @@ FROM {_LAST200} GROUP BY correlation_id HAVING count(*) >= 2
 
 
 def correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of two or more among the newest 200 logs, grouped by correlation id, in time
+    order."""
     return correlation.correlation_chains(_logs(spark, data_dir))
 
 
@@ -87,6 +91,7 @@ LOG_CORRELATION_EDGES_SQL = _edges_sql(_DISTINCT)
 
 
 def correlation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from each of the newest 200 logs to the next log with the same correlation id."""
     return correlation.correlation_edges(_logs(spark, data_dir))
 
 
@@ -109,6 +114,7 @@ FROM {_DISTINCT} GROUP BY correlation_id
 
 
 def chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per correlation id over all history: size, time span, abnormal logs and logs per source."""
     return correlation.chain_summary(_logs(spark, data_dir))
 
 
@@ -121,6 +127,7 @@ FROM x WHERE ts < prior_max_ts
 
 
 def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs whose event time is earlier than a log that arrived before them, and by how much."""
     return correlation.late_log_report(_logs(spark, data_dir))
 
 
@@ -132,6 +139,7 @@ FROM {_DISTINCT} GROUP BY ALL
 
 
 def log_source_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs and abnormal logs per UTC hour of event time and source."""
     return correlation.log_source_hourly(_logs(spark, data_dir))
 
 

@@ -34,6 +34,8 @@ FROM {_DISTINCT}
 
 
 def label_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct packet with its label, anomalous flag and confidence (0 for normal
+    packets)."""
     p = distinct_rows(_packets(spark, data_dir).select("seq", "is_anomaly", "confidence_score"))
     return alerts.label_packets(p, fallback=None, score="confidence_score").select(
         "seq", "is_anomaly", "anomalous", "confidence")
@@ -47,6 +49,7 @@ FROM {_DISTINCT} WHERE {_ANOM}
 
 
 def derive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One critical alert per distinct anomalous packet, before any confidence threshold."""
     return alerts.derive_alerts(distinct_rows(_packets(spark, data_dir)))
 
 
@@ -58,6 +61,7 @@ FROM {_DISTINCT} WHERE {_ADMIT}
 
 
 def admit_alerts(spark: SparkSession, data_dir: str, threshold: int = 75) -> DataFrame:
+    """Alerts whose confidence reaches the threshold (inclusive; null never admitted)."""
     p = _packets(spark, data_dir)
     return alerts.admit_alerts(alerts.derive_alerts(distinct_rows(p)), threshold)
 
@@ -71,6 +75,7 @@ ORDER BY seq DESC LIMIT 20
 
 
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most recently arrived admitted alerts, rank 1 newest."""
     return alerts.active_alerts(_packets(spark, data_dir))
 
 
@@ -83,6 +88,7 @@ SELECT * FROM (
 
 
 def active_alerts_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture feed, its 20 most recently arrived admitted alerts."""
     return alerts.active_alerts(_packets(spark, data_dir), by=["feed_id"])
 
 
@@ -95,6 +101,7 @@ FROM {_DISTINCT} WHERE {_ADMIT}
 
 
 def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admitted alert as a display card: severity, icon, title and detail line."""
     p = distinct_rows(_packets(spark, data_dir))
     return alerts.format_alerts(alerts.admit_alerts(alerts.derive_alerts(p)))
 
@@ -109,6 +116,8 @@ FROM {_DISTINCT}
 
 
 def active_threat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each distinct packet, the active alert count (capped at 20) and whether it exceeds
+    two."""
     return status.active_threat_history(_packets(spark, data_dir))
 
 
@@ -122,6 +131,8 @@ SELECT CAST(least((SELECT count(*) FROM {_DISTINCT} WHERE {_ADMIT}), 20) AS INTE
 
 
 def system_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: active threats, the threshold in force and the newest packet's response in whole
+    ms."""
     return status.system_metrics(_packets(spark, data_dir))
 
 
@@ -135,6 +146,7 @@ WHERE EXISTS (SELECT 1 FROM packets WHERE {_ADMIT})
 
 
 def insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory lines: the protocol watched now and, when alerts exist, a call to action."""
     return status.insights(_packets(spark, data_dir))
 
 
@@ -148,6 +160,7 @@ FROM c ORDER BY alerts DESC, source LIMIT 10
 
 
 def top_alert_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sources with the most admitted alerts and their share of all alerts."""
     return alerts.top_alert_sources(_packets(spark, data_dir))
 
 
@@ -162,6 +175,7 @@ FROM {_DISTINCT} GROUP BY ALL
 
 
 def alert_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets, anomalous packets and admitted alerts per UTC hour of event time and protocol."""
     return alerts.alert_rate_hourly(_packets(spark, data_dir))
 
 
@@ -174,6 +188,7 @@ FROM {_DISTINCT}
 
 
 def protocol_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct packet normalised into a protocol event (command, label, response in ms)."""
     return protocols.protocol_events(distinct_rows(_packets(spark, data_dir)))
 
 
@@ -181,6 +196,7 @@ RETAIN_LAST_SQL = f"SELECT * FROM {_DISTINCT} ORDER BY seq DESC LIMIT 500"
 
 
 def retain_last_packets(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
+    """The distinct packets with the ``n`` largest arrival numbers, all columns."""
     return retain_last(_packets(spark, data_dir), n)
 
 
@@ -193,6 +209,7 @@ FROM {_LAST500} WHERE protocol IS NOT NULL GROUP BY ALL
 
 
 def protocol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets per observed (protocol, label) pair among the newest 500 packets."""
     return protocols.protocol_counts(_packets(spark, data_dir))
 
 
@@ -204,6 +221,7 @@ FROM {_LAST500} WHERE protocol IS NOT NULL GROUP BY protocol
 
 
 def protocol_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal and anomalous packet counts per protocol among the newest 500 packets."""
     return protocols.protocol_pivot(_packets(spark, data_dir))
 
 
@@ -227,14 +245,17 @@ PROTOCOL_MIX_BY_FEED_SQL = _mix_sql(
 
 
 def protocol_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic mix of the newest 500 packets: a Normal and an Anomalous count per protocol."""
     return protocols.protocol_mix(_packets(spark, data_dir))
 
 
 def protocol_mix_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic mix over all distinct packets ever received."""
     return protocols.protocol_mix(_packets(spark, data_dir), last=None)
 
 
 def protocol_mix_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic mix per capture feed over each feed's own newest 500 packets."""
     return protocols.protocol_mix(_packets(spark, data_dir), by=["feed_id"])
 
 
@@ -251,6 +272,8 @@ FROM {_DISTINCT} ORDER BY seq DESC LIMIT 20
 
 
 def command_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest packets as display rows: time, protocol, command, addresses, response,
+    status."""
     return protocols.command_log(_packets(spark, data_dir))
 
 
@@ -263,6 +286,7 @@ FROM {_LAST500} WHERE {_ANOM} ORDER BY seq DESC LIMIT 5
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest anomalies among the newest 500 packets, as display rows."""
     return protocols.recent_anomalies(_packets(spark, data_dir))
 
 
@@ -277,6 +301,7 @@ FROM r
 
 
 def response_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, actual and trailing 10-packet mean response over the newest 60 packets."""
     return latency.response_baseline(_packets(spark, data_dir))
 
 
@@ -288,6 +313,7 @@ FROM {_DISTINCT}
 
 
 def response_baseline_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 10-packet mean response for every packet ever received, in arrival order."""
     return latency.response_baseline_all(_packets(spark, data_dir))
 
 
@@ -300,6 +326,7 @@ FROM {_DISTINCT}
 
 
 def response_baseline_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 10-packet mean response per capture feed over all history."""
     return latency.response_baseline_all(_packets(spark, data_dir), by=["feed_id"])
 
 
@@ -315,6 +342,7 @@ FROM x WHERE actual IS NOT NULL AND expected > 0 AND actual > 3 * expected
 
 
 def latency_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets whose response exceeds three times the mean of the ten before them on their feed."""
     return latency.latency_deviation(_packets(spark, data_dir))
 
 
@@ -328,6 +356,7 @@ FROM x WHERE prev IS NOT NULL AND (epoch_us(ts) - epoch_us(prev)) / 1e6 > 600
 
 
 def feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than ten minutes between consecutive packets of a feed, in event time."""
     return latency.feed_silence(_packets(spark, data_dir))
 
 
@@ -349,6 +378,7 @@ FROM j WHERE age < 72 GROUP BY feed_id, last_hour
 
 
 def latency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, a forecast of the next hour's mean response time from its recent hourly means."""
     return latency.latency_forecast(_packets(spark, data_dir))
 
 
@@ -361,6 +391,8 @@ FROM s GROUP BY feed_id
 
 
 def duplicate_packet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: delivered rows, distinct packets, redelivered copies, most copies of one
+    packet."""
     return quality.duplicate_packet_report(_packets(spark, data_dir))
 
 
@@ -383,6 +415,7 @@ FROM x GROUP BY feed_id
 
 
 def packet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: packets with missing or unusable fields, odd labels and late arrivals."""
     return quality.packet_quality_report(_packets(spark, data_dir))
 
 
@@ -401,6 +434,8 @@ FROM b GROUP BY feed_id, burst
 
 
 def alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms of admitted alerts per feed: runs of alerts at most ten minutes apart in event
+    time."""
     return activity.alert_bursts(_packets(spark, data_dir))
 
 
@@ -423,6 +458,8 @@ FROM p JOIN t ON p.protocol IS NOT DISTINCT FROM t.protocol
 
 
 def protocol_command_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protocol and command, recent and overall traffic shares, with new and surging commands
+    flagged."""
     return activity.protocol_command_profile(_packets(spark, data_dir))
 
 
@@ -439,4 +476,5 @@ FROM p, m WHERE epoch_us(as_of) - epoch_us(first_seen) < 86400000000
 
 
 def new_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address pairs first seen in the last day before the newest packet."""
     return activity.new_connections(_packets(spark, data_dir))

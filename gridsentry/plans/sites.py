@@ -24,6 +24,8 @@ FROM sites
 
 
 def site_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site with its status: its preset escalated status once more than two alerts are
+    active."""
     return status.site_status(tables.sites(spark, data_dir), tables.packets(spark, data_dir))
 
 
@@ -39,6 +41,7 @@ FROM sites s LEFT JOIN c USING (site_id)
 
 
 def site_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-site status from each site's own admitted alerts, through the feed table."""
     return status.site_alert_status(tables.sites(spark, data_dir), tables.feeds(spark, data_dir),
                                     tables.packets(spark, data_dir))
 
@@ -57,6 +60,7 @@ GROUP BY p.point_ts
 
 
 def threat_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threat level for the 24 hours before the latest reading, with the threshold alongside."""
     return status.threat_timeline(tables.threat_base(spark, data_dir),
                                   tables.packets(spark, data_dir))
 
@@ -77,6 +81,7 @@ FROM b LEFT JOIN c USING (site_id)
 
 
 def site_threat_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-site 24-hour threat timeline from the site's readings and its own alerts."""
     return status.site_threat_timeline(
         tables.threat_base(spark, data_dir), tables.packets(spark, data_dir),
         tables.feeds(spark, data_dir), tables.sites(spark, data_dir))
@@ -90,6 +95,7 @@ FROM {_READINGS} GROUP BY ALL
 
 
 def threat_base_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean, minimum and maximum base level per site and UTC hour."""
     return status.threat_base_hourly(tables.threat_base(spark, data_dir))
 
 
