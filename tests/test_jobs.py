@@ -170,3 +170,12 @@ def test_packet_csv_scan_files(spark, tmp_path):
                    ("b.csv", 2, 1.25, "10.0.0.2", "10.0.0.8", "TCP", "SYN", None, None)]
     missing = capture_csv.packet_csv_scan(spark, str(tmp_path / "none"), missing_ok=True)
     assert missing.count() == 0 and missing.schema == capture_csv.PACKET_ROW_SCHEMA
+
+
+def test_packet_table_merge_rerun_changes_nothing(spark, sf0001):
+    path = _fresh("packets-table")
+    first = sorted(spark_rows(jobs.packet_table_merge(spark, sf0001, table_path=path)))
+    second = sorted(spark_rows(jobs.packet_table_merge(spark, sf0001, table_path=path)))
+    assert first == second
+    assert len(first) == duck(sf0001).sql(
+        "SELECT count(DISTINCT seq) FROM packets").fetchall()[0][0]
