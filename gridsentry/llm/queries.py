@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from gridsentry.llm.decontamination import find_benchmark_passages
 from gridsentry.llm.language import identify_language, train_profiles
+from gridsentry.llm.packing import pack
 from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
+from gridsentry.llm.tokens import token_pieces
 from gridsentry.sources.tables import read_table
 
 
@@ -59,3 +61,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
     return score_quality(docs, model, ["doc_id"])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every document, placed in training sequences of 2,048.
+    Token ids are represented by their checksum."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), 2048, keep=["doc_id"])
+    narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack(narrow)

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 U64 = np.uint64
@@ -197,8 +199,8 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def annotate(df, column: str, fields: str, compute, keep: list[str] | None = None, lower: bool = False,
-             also: tuple[str, ...] = ()):
+def annotate(df: DataFrame, column: str, fields: str, compute, keep: list[str] | None = None, lower: bool = False,
+             also: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with columns computed from the text in ``column``.
 
     ``compute(batch, block)`` returns one Arrow array per entry of the DDL
@@ -206,12 +208,9 @@ def annotate(df, column: str, fields: str, compute, keep: list[str] | None = Non
     one whose name is computed anew is replaced.  ``also`` names further columns
     that ``compute`` reads.
     """
-    from pyspark.sql.types import StructType
-
     added = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
     needed = df.select(*kept, *[c for c in df.columns if c not in kept and (c == column or c in also)])
-    schema = StructType([*[needed.schema[c] for c in kept], *added])
 
     def run(batches):
         for batch, block in blocks(batches, column, lower):
@@ -219,4 +218,9 @@ def annotate(df, column: str, fields: str, compute, keep: list[str] | None = Non
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept], *made], names=[*kept, *added.names])
 
-    return needed.mapInArrow(run, schema)
+    return needed.mapInArrow(run, schema_with(needed, kept, fields))
+
+
+def schema_with(df: DataFrame, kept: list[str], fields: str) -> StructType:
+    """The ``kept`` columns of ``df`` followed by the ``fields`` of a DDL string."""
+    return StructType([*[df.schema[c] for c in kept], *StructType.fromDDL(fields)])
