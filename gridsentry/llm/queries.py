@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.llm.decontamination import find_benchmark_passages
 from gridsentry.llm.language import identify_language, train_profiles
+from gridsentry.llm.near_duplicates import near_duplicates
 from gridsentry.llm.packing import pack
 from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
@@ -69,3 +70,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read_table(spark, data_dir, "documents"), 2048, keep=["doc_id"])
     narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack(narrow)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and the one to keep."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -140,7 +140,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", lower: bool
         n = len(texts)
         if not n:
             continue
-        offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + n + 1]
+        offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + n + 1].astype(np.int64)
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8) if raw is not None else np.zeros(0, np.uint8)
         at = 0
