@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from gridsentry.llm.decontamination import find_benchmark_passages
 from gridsentry.llm.language import identify_language, train_profiles
+from gridsentry.llm.line_runs import repeated_runs
+from gridsentry.llm.lines import drop_lines
 from gridsentry.llm.near_duplicates import near_duplicates
 from gridsentry.llm.packing import pack
+from gridsentry.llm.paragraphs import repeated_paragraphs
 from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
 from gridsentry.llm.tokens import token_pieces
@@ -75,3 +78,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def _removed_lines(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Per document: lines, removed ones, and the text that stays."""
+    lists = marked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_removed"))
+    kept = drop_lines(docs.select("doc_id", "text"), marked)
+    return (kept.join(lists, "doc_id", "left")
+            .select("doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "text"))
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of three or more lines that stand earlier
+    in the corpus: ``n_removed`` lines, and the text that stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return _removed_lines(docs, repeated_runs(docs))
+
+
+def repeated_paragraph_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paragraphs of every document nearly repeat an earlier paragraph of
+    the corpus: their number and their line numbers from 0."""
+    docs = read_table(spark, data_dir, "documents")
+    lists = (repeated_paragraphs(docs).groupBy("doc_id")
+             .agg(F.array_sort(F.collect_list("line")).alias("removed_lines")))
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    return (docs.select("doc_id").join(lists, "doc_id", "left")
+            .select("doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")))

@@ -4,10 +4,11 @@ Two texts are linked when the Jaccard similarity of their sets of five-word
 shingles reaches a threshold; classes are the connected components.  Candidates
 come from shared MinHash keys and every link is confirmed on the full sets.
 
-A key shared by m texts first yields m - 1 candidates, each text with the key's
-lowest one, so a large group of near copies costs in proportion to its size.
-Texts that share a key but ended up in different classes are then compared
-directly, so that no link is lost.
+A key shared by m texts first yields m - 1 candidates, each text with the one
+that shares most keys with others (usually the original), so a large group of
+near copies costs in proportion to its size.  Texts that share a key but ended up
+in different classes are then compared directly, so that no link is lost; pairs
+that can't reach the threshold by their counts of shared shingles are never made.
 """
 
 from __future__ import annotations
@@ -79,6 +80,27 @@ def _close_in_size(a: str, b: str) -> Column:
     return ((100 * F.least(a, b) >= PERCENT * F.greatest(a, b)))
 
 
+def _shared_outside(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """``outside``: how many shingles of each text also stand in a text of another
+    class.  No text of another class can share more than that with it, which
+    rules out most pairs of a large group before they are made."""
+
+    def run(batches):
+        for batch, block in X.blocks(batches, "text", lower=True):
+            values, offsets = shingle_sets(block)
+            owner = pa.array(np.repeat(np.arange(block.docs), np.diff(offsets)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["text_key", "class"]).take(owner).columns, pa.array(values.view(np.int64))],
+                names=["text_key", "class", "shingle"])
+
+    shingles = (texts.join(named.select("text_key", "class").distinct(), "text_key")
+                .select("text_key", "class", "text")
+                .mapInArrow(run, "text_key long, class long, shingle long"))
+    spread = (shingles.groupBy("shingle").agg(F.min("class").alias("x"), F.max("class").alias("y"))
+              .filter("x < y").select("shingle"))
+    return shingles.join(spread, "shingle").groupBy("text_key").agg(F.count(F.lit(1)).alias("outside"))
+
+
 def similar_classes(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of similar texts: ``text_key`` and ``class_key`` for every text
     that is linked to another.
@@ -86,14 +108,18 @@ def similar_classes(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     ``keyed`` has a row (key, text_key, n_shingles) per text and MinHash key;
     ``texts`` (text_key, text) can deliver every text once or more.
     """
-    lowest = F.min(F.struct("text_key", "n_shingles"))
-    highest = F.max("text_key")
-    shared = (keyed.groupBy("key").agg(lowest.alias("low"), highest.alias("high"))
-              .filter("low.text_key < high").select("key", "low"))
+    shared = (keyed.groupBy("key").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"),
+                                       F.count(F.lit(1)).alias("size"))
+              .filter("low < high").select("key", "size"))
     members = cut_lineage(keyed.join(shared, "key"))
-    first = cut_lineage(members.filter(F.col("text_key") != F.col("low.text_key"))
-                        .filter(_close_in_size("n_shingles", "low.n_shingles"))
-                        .select(F.col("low.text_key").alias("a"), F.col("text_key").alias("b")).distinct())
+    company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
+    centre = (members.join(company, "text_key").groupBy("key")
+              .agg(F.max(F.struct("company", "text_key", "n_shingles")).alias("centre")))
+    members = cut_lineage(members.join(centre, "key"))
+    first = cut_lineage(members.filter(F.col("text_key") != F.col("centre.text_key"))
+                        .filter(_close_in_size("n_shingles", "centre.n_shingles"))
+                        .select(F.least("text_key", "centre.text_key").alias("a"),
+                                F.greatest("text_key", "centre.text_key").alias("b")).distinct())
     links = cut_lineage(_confirmed(first, texts))
     classes = connected_components(links, "a", "b")
 
@@ -102,9 +128,11 @@ def similar_classes(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     mixed = (named.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"))
              .filter("x < y").select("key"))
     named = cut_lineage(named.join(mixed, "key"))
-    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class")])
+    named = cut_lineage(named.join(_shared_outside(named, texts), "text_key"))
+    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class", "outside")])
+    most = F.least("outside", "outside_b")
     rest = (named.join(other, "key").filter("class < class_b")
-            .filter(_close_in_size("n_shingles", "n_shingles_b"))
+            .filter(100 * most >= PERCENT * (F.col("n_shingles") + F.col("n_shingles_b") - most))
             .select(F.least("text_key", "text_key_b").alias("a"), F.greatest("text_key", "text_key_b").alias("b"))
             .distinct().join(first, ["a", "b"], "left_anti"))
     rest = cut_lineage(rest)
