@@ -18,6 +18,7 @@ from gridsentry.llm.packing import pack
 from gridsentry.llm.paragraphs import repeated_paragraphs
 from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
+from gridsentry.llm.substrings import remove_repeated_strings
 from gridsentry.llm.tokens import token_pieces
 from gridsentry.sources.tables import read_table
 
@@ -104,3 +105,10 @@ def repeated_paragraph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return (docs.select("doc_id").join(lists, "doc_id", "left")
             .select("doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")))
+
+
+def substring_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that also stand in a document of
+    smaller id; what is left is represented by its checksum."""
+    found = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
