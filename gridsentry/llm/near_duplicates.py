@@ -41,9 +41,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     tables = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.col("sketch")[i], F.col("sketch")[j])
                        for i, j in combinations(range(COLLECTIONS), 2)])
     keyed = distinct.select(F.explode(tables).alias("key"), "text_key", "n_shingles")
-    texts = (rows.join(distinct.select("doc_id", "text_key"), "doc_id")
-             .filter(key == F.col("text_key")).select("text_key", "text"))
-    classes = similar_classes(keyed, texts)
+
+    def fetch(keys: DataFrame) -> DataFrame:
+        wanted = distinct.join(keys, "text_key").select("doc_id", "text_key")
+        return rows.join(wanted, "doc_id").filter(key == F.col("text_key")).select("text_key", "text")
+
+    classes = similar_classes(keyed, fetch)
     named = cut_lineage(distinct.select("text_key", "doc_id").join(classes, "text_key", "left")
                         .withColumn("class_key", F.coalesce("class_key", "text_key")))
     smallest = named.groupBy("class_key").agg(F.min("doc_id").alias("component_id"))

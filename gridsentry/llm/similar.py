@@ -13,6 +13,8 @@ that can't reach the threshold by their counts of shared shingles are never made
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -101,12 +103,13 @@ def _shared_outside(named: DataFrame, texts: DataFrame) -> DataFrame:
     return shingles.join(spread, "shingle").groupBy("text_key").agg(F.count(F.lit(1)).alias("outside"))
 
 
-def similar_classes(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_classes(keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of similar texts: ``text_key`` and ``class_key`` for every text
     that is linked to another.
 
-    ``keyed`` has a row (key, text_key, n_shingles) per text and MinHash key;
-    ``texts`` (text_key, text) can deliver every text once or more.
+    ``keyed`` has a row (key, text_key, n_shingles) per text and MinHash key.
+    ``fetch`` returns the texts (text_key, text) of the text keys it is given, each
+    once or more; it is asked once, for texts that share a key with another.
     """
     shared = (keyed.groupBy("key").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"),
                                        F.count(F.lit(1)).alias("size"))
@@ -120,6 +123,7 @@ def similar_classes(keyed: DataFrame, texts: DataFrame) -> DataFrame:
                         .filter(_close_in_size("n_shingles", "centre.n_shingles"))
                         .select(F.least("text_key", "centre.text_key").alias("a"),
                                 F.greatest("text_key", "centre.text_key").alias("b")).distinct())
+    texts = cut_lineage(fetch(members.select("text_key").distinct()))
     links = cut_lineage(_confirmed(first, texts))
     classes = connected_components(links, "a", "b")
 
