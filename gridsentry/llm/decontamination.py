@@ -115,6 +115,8 @@ class _WindowTable:
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All windows that occur: their first word's position and their row."""
+        if not len(self.prefix):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         left = np.searchsorted(self.prefix, words, side="left")
         known = np.flatnonzero((left < len(self.prefix))
                                & (self.prefix[np.minimum(left, len(self.prefix) - 1)] == words))
