@@ -88,7 +88,7 @@ def new_connections(packets: DataFrame, recent_hours: int = 24) -> DataFrame:
     pairs = d.groupBy("source", "destination").agg(
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
         F.count(F.lit(1)).alias("packets"), F.count_if(C.is_anomalous()).alias("anomalous"))
-    as_of = d.agg(F.max("ts").alias("_as_of")).withColumn("_one", F.lit(1))
+    as_of = packets.agg(F.max("ts").alias("_as_of")).withColumn("_one", F.lit(1))
     x = pairs.withColumn("_one", F.lit(1)).join(F.broadcast(as_of), "_one")
     recent = (F.unix_micros("_as_of") - F.unix_micros("first_seen")) < F.lit(
         recent_hours * HOUR_US)

@@ -89,15 +89,13 @@ def feed_silence(packets: DataFrame, gap_seconds: float = 600.0,
                     gap.alias("gap_seconds")))
 
 
-def latency_forecast(packets: DataFrame, half_life_hours: float = 6.0,
-                     history_hours: int = 72) -> DataFrame:
-    """Forecast each feed's mean response time (ms) for the hour after its
-    latest packet.
+def latency_forecast(packets: DataFrame, half_life_hours: float = 6.0) -> DataFrame:
+    """Forecast each feed's mean response time (ms) for the hour after the
+    newest reading of any feed.
 
     Hourly means of finite, non-negative response times are combined with
     exponentially decaying weights (half-life ``half_life_hours``) over the
-    feed's last ``history_hours`` hours of activity, together with a
-    same-hour-of-day mean as a daily-seasonality check.  The weighted mean is
+    feed's whole history, together with a same-hour-of-day mean as a daily-seasonality check.  The weighted mean is
     a plain aggregation, so it parallelises by feed and hour.
     """
     d = distinct_rows(packets.select("seq", "feed_id", "ts", "response_time"))
@@ -107,14 +105,15 @@ def latency_forecast(packets: DataFrame, half_life_hours: float = 6.0,
     hourly = x.groupBy("feed_id", "hour").agg(F.avg("ms").alias("mean_ms"),
                                                F.count(F.lit(1)).alias("n"))
     last = hourly.groupBy("feed_id").agg(F.max("hour").alias("last_hour"))
-    h = hourly.join(last, "feed_id")
+    newest = last.agg(F.max("last_hour").alias("newest"))
+    h = hourly.join(last, "feed_id").crossJoin(F.broadcast(newest))
     age = (F.unix_micros("last_hour") - F.unix_micros("hour")) / F.lit(3_600_000_000.0)
-    h = h.withColumn("age", age).filter(F.col("age") < history_hours)
+    h = h.withColumn("age", age)
     wt = F.pow(F.lit(0.5), F.col("age") / F.lit(half_life_hours))
-    next_hour = F.timestamp_micros(F.unix_micros("last_hour") + F.lit(3_600_000_000))
+    next_hour = F.timestamp_micros(F.unix_micros("newest") + F.lit(3_600_000_000))
     hour_of_day = (lambda t: F.pmod(F.floor(F.unix_micros(t) / F.lit(3_600_000_000)), F.lit(24)))
     same_hour = hour_of_day(F.col("hour")) == hour_of_day(next_hour)
-    return (h.groupBy("feed_id", "last_hour")
+    return (h.groupBy("feed_id", "newest")
             .agg((F.sum(wt * F.col("mean_ms")) / F.sum(wt)).alias("forecast_ms"),
                  F.avg(F.when(same_hour, F.col("mean_ms"))).alias("same_hour_ms"),
                  F.count(F.lit(1)).alias("history_hours"),

@@ -35,8 +35,10 @@ def response_quantiles(packets: DataFrame, probs=QUANTILES,
 
 
 def distinct_estimate(c: str) -> F.Column:
-    """Estimated number of distinct non-null values (Theta sketch)."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), THETA_LG_ENTRIES))
+    """Estimated number of distinct non-null values (Theta sketch).  The sketch
+    skips empty text, so every value gets a character in front."""
+    value = F.concat(F.lit("="), F.col(c))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, THETA_LG_ENTRIES))
 
 
 def distinct_sources(packets: DataFrame) -> DataFrame:

@@ -366,14 +366,14 @@ WITH x AS (SELECT feed_id, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour,
            FROM {_DISTINCT} WHERE isfinite(response_time) AND response_time >= 0),
 h AS (SELECT feed_id, hour, avg(ms) AS mean_ms, count(*) AS n FROM x GROUP BY ALL),
 l AS (SELECT feed_id, max(hour) AS last_hour FROM h GROUP BY feed_id),
-j AS (SELECT h.*, l.last_hour, (epoch(l.last_hour) - epoch(h.hour)) / 3600 AS age
+j AS (SELECT h.*, (SELECT max(hour) FROM h) AS newest, (epoch(l.last_hour) - epoch(h.hour)) / 3600 AS age
       FROM h JOIN l USING (feed_id))
-SELECT feed_id, last_hour + INTERVAL 1 HOUR AS forecast_hour,
+SELECT feed_id, newest + INTERVAL 1 HOUR AS forecast_hour,
        sum(pow(0.5, age / 6) * mean_ms) / sum(pow(0.5, age / 6)) AS forecast_ms,
        avg(mean_ms) FILTER (WHERE floor(epoch(hour) / 3600) % 24
-                                  = floor(epoch(last_hour) / 3600 + 1) % 24) AS same_hour_ms,
+                                  = floor(epoch(newest) / 3600 + 1) % 24) AS same_hour_ms,
        count(*) AS history_hours, CAST(sum(n) AS BIGINT) AS history_packets
-FROM j WHERE age < 72 GROUP BY feed_id, last_hour
+FROM j GROUP BY feed_id, newest
 """
 
 
@@ -441,7 +441,7 @@ def alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROTOCOL_COMMAND_PROFILE_SQL = f"""
 WITH d AS {_DISTINCT},
-m AS (SELECT max(ts) AS as_of FROM d),
+m AS (SELECT max(ts) AS as_of FROM packets),
 p AS (SELECT protocol, flags AS command, count(*) AS packets,
              count(*) FILTER (WHERE epoch_us(as_of) - epoch_us(ts) < 86400000000) AS recent
       FROM d, m GROUP BY ALL),
@@ -466,7 +466,7 @@ def protocol_command_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_CONNECTIONS_SQL = f"""
 WITH d AS (SELECT * FROM {_DISTINCT}
            WHERE source <> '' AND destination <> ''),
-m AS (SELECT max(ts) AS as_of FROM d),
+m AS (SELECT max(ts) AS as_of FROM packets),
 p AS (SELECT source, destination, min(ts) AS first_seen, max(ts) AS last_seen,
              count(*) AS packets, CAST(count(*) FILTER (WHERE {_ANOM}) AS BIGINT) AS anomalous
       FROM d GROUP BY ALL)

@@ -43,7 +43,8 @@ HEADER_COLUMNS = {
 # quote) or an unquoted run without separators or quotes.  Lines are matched
 # with a separator put in front, so every field, even an empty first one,
 # starts with a comma and no match is empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# The possessive quantifiers keep the matcher from recursing once per character.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 BYTE_ORDER_MARK = "\ufeff"

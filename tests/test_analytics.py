@@ -126,10 +126,32 @@ def test_blast_radius_matches_sql(spark, which, sf001, odd_dir):
     assert_same(A.blast_radius(spark, d), duck(d), A.BLAST_RADIUS_SQL)
 
 
-def test_host_components_match_sql(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_host_components_match_sql(spark, which, sf001, odd_dir):
     from tests.compare import assert_same
 
-    assert_same(A.host_components(spark, sf001), duck(sf001), A.HOST_COMPONENTS_SQL)
+    d = sf001 if which == "sf0.01" else odd_dir
+    assert_same(A.host_components(spark, d), duck(d), A.HOST_COMPONENTS_SQL)
+
+
+def test_a_long_chain_is_one_component(spark):
+    import random
+
+    from gridsentry.operators.components import connected_components
+
+    names = list(range(250))
+    random.Random(4).shuffle(names)
+    edges = [*zip(names, names[1:]), (300, 300), (None, 1)]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert got == {**dict.fromkeys(range(250), 0), 300: 300}
+
+
+def test_empty_text_counts_as_a_distinct_value(spark):
+    from gridsentry.operators.sketches import distinct_estimate
+
+    rows = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string")
+    assert rows.agg(distinct_estimate("v")).first()[0] == 3
 
 
 def test_monitor_snapshot_views_equal_standalone_views(spark, sf001):

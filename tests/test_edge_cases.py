@@ -241,3 +241,12 @@ def test_blast_radius_hops_and_empty_source_host(spark):
     got = {r["source"]: (r["reach1"], r["reach2"], r["reach3"])
            for r in graph.blast_radius(p).collect()}
     assert got == {"a": (1, 2, 3), "": (0, 0, 0)}
+
+
+def test_a_long_quoted_csv_field_parses(spark):
+    from gridsentry.sources.capture_csv import FIELD_PATTERN
+
+    line = ',"' + 'x""' * 30_000 + '",2'
+    row = spark.createDataFrame([(line,)], "t string").select(
+        F.regexp_extract_all("t", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).first()
+    assert [len(f) for f in row.f] == [90_002, 1]
