@@ -14,6 +14,8 @@ from gridsentry.llm import text as X
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 KNOWN_WORDS = 600_000
+# ASCII marks that the tokenizer takes as one run behind a word's letters.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Texts with these are not lower-cased beforehand: two letters whose lower case
 # depends on the library, and the mark of special tokens, which are matched as
 # written.
@@ -25,7 +27,7 @@ class WordEncoder:
 
     For a tokenizer that lower-cases, drops white space and never joins characters
     across it, the ids of a text are those of its space-separated words in a row; the same
-    holds between a word's letters and a comma or full stop behind them.
+    holds between a word's letters and the marks behind them.
     """
 
     def __init__(self, definition: str):
@@ -58,10 +60,12 @@ class WordEncoder:
         split = [(text if any(mark in text for mark in AS_WRITTEN) else text.lower())
                  .replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split) - self.known.keys()
-        stems = {w: w[:-1] for w in new if w[-1] in ".," and w[:-1].isalpha()}
-        self._learn(((new - stems.keys()) | set(stems.values()) | {".", ","}) - self.known.keys())
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
+        marked = [(w, stem, w[len(stem):]) for w in new
+                  if (stem := w.rstrip(MARKS)) != w and stem.isalpha()]
+        parts = new.difference([w for w, _, _ in marked])
+        parts.update([stem for _, stem, _ in marked], [marks for _, _, marks in marked])
+        self._learn(parts - self.known.keys())
+        self.known.update([(w, self.known[stem] + self.known[marks]) for w, stem, marks in marked])
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
