@@ -11,8 +11,9 @@ between exporters.  Parsing is done with Spark SQL string functions only:
 * every data line either becomes one typed row or one quarantined line with
   the reason it failed.
 
-The header of each file is joined to its lines; the header table has one
-row per file and is broadcast when its size allows.
+Lines read from a file carry its header with them.  In a table of lines the
+header is joined by file name; the header table has one row per file and is
+broadcast when its size allows.
 """
 
 from __future__ import annotations
@@ -103,17 +104,21 @@ def check_capture_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank data line with its typed-to-be cells and ``reason``
     (null when the line is accepted).
 
-    ``lines`` has ``file_name, line_no, text``.  Blank lines and headers give
-    nothing; header-only files give no rows.
+    ``lines`` has ``file_name, line_no, text``, and ``header`` (the text of line 1)
+    where files may share a name.  Blank lines and headers give nothing;
+    header-only files give no rows.
     """
+    own = ([split_csv(_clean_text(F.col("header"), F.lit(1)))[0].alias("_header")]
+           if "header" in lines.columns else [])
     x = lines.select("file_name", "line_no",
-                     _clean_text(F.col("text"), F.col("line_no")).alias("text"))
+                     _clean_text(F.col("text"), F.col("line_no")).alias("text"), *own)
     fields, ok = split_csv(F.col("text"))
     x = x.withColumn("_fields", fields).withColumn("_ok", ok)
-    headers = (x.filter(F.col("line_no") == 1)
-               .select("file_name", F.col("_fields").alias("_header")))
-    data = x.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = data.join(small_side(headers), "file_name", "left")
+    joined = x.filter((F.col("line_no") > 1) & (F.col("text") != ""))
+    if not own:
+        headers = (x.filter(F.col("line_no") == 1)
+                   .select("file_name", F.col("_fields").alias("_header")))
+        joined = joined.join(small_side(headers), "file_name", "left")
 
     vals = {col: _cell("_fields", "_header", name) for name, col in HEADER_COLUMNS.items()}
     t, rt, lab = vals["capture_time"], vals["response_time"], vals["is_anomaly"]
@@ -174,7 +179,9 @@ def packet_csv_scan(spark: SparkSession, path: str, missing_ok: bool = False) ->
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, value`` (whole file text) -> ``file_name, line_no, text``."""
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("_p", "text")
-                        ).select("file_name", (F.col("_p") + 1).cast("long").alias("line_no"),
-                                 "text")
+    """``file_name, value`` (whole file text) -> ``file_name, line_no, text`` and
+    the file's ``header`` line."""
+    lines = files.select("file_name", F.split("value", "\n").alias("_lines"))
+    return (lines.select("file_name", F.try_element_at("_lines", F.lit(1)).alias("header"),
+                         F.posexplode("_lines").alias("_p", "text"))
+            .select("file_name", (F.col("_p") + 1).cast("long").alias("line_no"), "text", "header"))

@@ -28,12 +28,14 @@ def log_stream(spark: SparkSession, path: str,
     return _reader(spark, max_files_per_trigger).schema(SENSOR_LOG_SCHEMA).parquet(path)
 
 
-def csv_export_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def csv_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      name: str = "_metadata.file_name") -> DataFrame:
     """Packet CSV export files as they land: ``file_name, value`` (whole text).
 
     A file is one record so its header travels with its lines; the file
-    source remembers every file it has read and never reads it again.
+    source remembers every file it has read and never reads it again.  ``name``
+    is the column that names an export, such as a folder column where exports
+    land in folders ``file_name=...``.
     """
     return (_reader(spark, max_files_per_trigger).format("text").option("wholetext", True)
-            .load(path).select(F.col("_metadata.file_name").alias("file_name"), "value"))
+            .load(path).select(F.col(name).cast("string").alias("file_name"), "value"))

@@ -179,3 +179,11 @@ def test_packet_table_merge_rerun_changes_nothing(spark, sf0001):
     assert first == second
     assert len(first) == duck(sf0001).sql(
         "SELECT count(DISTINCT seq) FROM packets").fetchall()[0][0]
+
+
+def test_exports_that_share_a_file_name_keep_their_own_header(spark, tmp_path):
+    for day, text in (("mon", "Source,Protocol\nplc,TCP"), ("tue", "Protocol,Source\nUDP,hmi")):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "export.csv").write_text(text)
+    rows = capture_csv.packet_csv_scan(spark, str(tmp_path / "*"))
+    assert sorted((r.source, r.protocol) for r in rows.collect()) == [("hmi", "UDP"), ("plc", "TCP")]
