@@ -41,7 +41,7 @@ def alert_bursts(packets: DataFrame, gap_seconds: float = 600.0,
 
 
 def protocol_command_profile(packets: DataFrame, recent_hours: int = 24,
-                             surge_factor: float = 3.0, min_recent: int = 3) -> DataFrame:
+                             surge_factor: float = 3.0) -> DataFrame:
     """Per protocol and command: packets over all history and in the last
     ``recent_hours`` before the newest packet, their shares of the protocol's
     traffic, and flags for commands first seen in the recent window or whose
@@ -65,8 +65,7 @@ def protocol_command_profile(packets: DataFrame, recent_hours: int = 24,
     recent_share = F.when(F.col("_r") > 0, F.col("recent_packets") / F.col("_r"))
     earlier_share = F.when(earlier_total > 0, earlier / earlier_total)
     new_command = (earlier == 0) & (F.col("recent_packets") > 0)
-    surge = (~new_command & (F.col("recent_packets") >= min_recent)
-             & F.coalesce(recent_share >= F.lit(surge_factor) * earlier_share, F.lit(False)))
+    surge = ~new_command & F.coalesce(recent_share >= F.lit(surge_factor) * earlier_share, F.lit(False))
     return y.select("protocol", "command", F.col("packets").cast("long"),
                     F.col("recent_packets").cast("long"), share.alias("share"),
                     recent_share.alias("recent_share"), new_command.alias("new_command"),

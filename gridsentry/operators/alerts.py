@@ -31,7 +31,7 @@ def label_packets(packets: DataFrame, fallback: Column | None = None,
 
 def derive_alerts(packets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One critical alert per anomalous packet (before any threshold)."""
-    return (packets.filter(C.is_anomalous("is_anomaly"))
+    return (packets.filter(F.col("is_anomaly") == 1)
             .select("seq",
                     F.col("capture_time").cast("double").alias("id"),
                     F.lit("critical").alias("type"),
@@ -43,12 +43,13 @@ def derive_alerts(packets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def admit_alerts(alerts: DataFrame, threshold: int | Column = C.DEFAULT_THRESHOLD) -> DataFrame:
     """Alerts whose confidence reaches the threshold (inclusive; null never)."""
     thr = threshold if isinstance(threshold, Column) else F.lit(threshold)
-    return alerts.filter(F.coalesce(F.col("confidence") >= thr, F.lit(False)))
+    return alerts.filter(F.col("confidence") >= thr)
 
 
 def admitted_packets(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
-    """Packets that raise an admitted alert."""
-    return packets.filter(C.is_admitted(threshold=threshold))
+    """Packets that raise an admitted alert.  Plain comparisons, which a Parquet
+    scan can use to skip row groups."""
+    return packets.filter((F.col("is_anomaly") == 1) & (F.col("confidence_score") >= threshold))
 
 
 def active_alerts(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,

@@ -33,10 +33,11 @@ def _category(c: str) -> F.Column:
 
 
 def packet_features(packets: DataFrame) -> DataFrame:
-    """Model inputs derived from observable columns (nulls made explicit)."""
+    """``seq``, the label where there is one, and the model inputs derived from
+    observable columns (nulls made explicit).  Payload text is left behind."""
     rt = C.finite_or_null("response_time")
     return packets.select(
-        "*",
+        *[c for c in ("seq", "is_anomaly") if c in packets.columns],
         _category("protocol").alias("protocol_k"),
         _category("flags").alias("flags_k"),
         F.coalesce(F.signum(rt) * F.log1p(F.abs(rt) * 1000.0), F.lit(0.0)).alias("rt_log"),
@@ -47,10 +48,10 @@ def packet_features(packets: DataFrame) -> DataFrame:
         F.col("capture_time").isNull().cast("double").alias("capture_missing"))
 
 
-def labelled_split(packets: DataFrame, train_share: float = TRAIN_SHARE,
+def labelled_split(features: DataFrame, train_share: float = TRAIN_SHARE,
                    n_buckets: int | None = None) -> DataFrame:
     """Distinct labelled packets with ``label`` and ``is_train`` (oldest share by seq)."""
-    labelled = packets.filter(F.col("is_anomaly").isin(0, 1))
+    labelled = features.filter(F.col("is_anomaly").isin(0, 1))
     d = distinct_rows(labelled)
     n = d.count()
     cut = int(n * train_share)
@@ -76,7 +77,7 @@ def train_detector(packets: DataFrame, model_path: str | None = None,
                    n_buckets: int | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training part; return the model and a one-row quality table
     (``n_train, n_test, auc`` on the held-out part)."""
-    data = packet_features(labelled_split(packets, n_buckets=n_buckets)).cache()
+    data = labelled_split(packet_features(packets), n_buckets=n_buckets).cache()
     train = data.filter("is_train")
     test = data.filter("NOT is_train")
     model = build_pipeline().fit(train)
@@ -84,7 +85,7 @@ def train_detector(packets: DataFrame, model_path: str | None = None,
         model.write().overwrite().save(model_path)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(scored)
+                                        metricName="areaUnderROC", numBins=0).evaluate(scored)
     n_train = train.count()
     n_test = test.count()
     spark = packets.sparkSession
@@ -96,7 +97,7 @@ def train_detector(packets: DataFrame, model_path: str | None = None,
 
 def score_packets(model: PipelineModel, packets: DataFrame) -> DataFrame:
     """``seq, score``: 0-100 anomaly confidence for every distinct packet."""
-    d = packet_features(distinct_rows(packets))
+    d = distinct_rows(packet_features(packets))
     out = model.transform(d)
     p1 = vector_to_array("probability")[1]
     return out.select("seq", F.coalesce(F.round(p1 * 100), F.lit(0)).cast("int").alias("score"))

@@ -29,8 +29,8 @@ WHERE coalesce(is_anomaly = 1, false) AND coalesce(confidence_score >= 75, false
 
 def alert_table(packets: DataFrame, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
     """Admitted critical alerts, one per distinct anomalous packet, with feed."""
-    derived = alerts.derive_alerts(distinct_rows(packets), keep=["feed_id"])
-    return alerts.admit_alerts(derived, threshold)
+    derived = alerts.derive_alerts(packets, keep=["feed_id"])
+    return distinct_rows(alerts.admit_alerts(derived, threshold))
 
 
 def write_alerts(packets: DataFrame, out_path: str,

@@ -50,7 +50,7 @@ FROM {_DISTINCT} WHERE {_ANOM}
 
 def derive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One critical alert per distinct anomalous packet, before any confidence threshold."""
-    return alerts.derive_alerts(distinct_rows(_packets(spark, data_dir)))
+    return distinct_rows(alerts.derive_alerts(_packets(spark, data_dir)))
 
 
 ADMIT_ALERTS_SQL = f"""
@@ -63,7 +63,7 @@ FROM {_DISTINCT} WHERE {_ADMIT}
 def admit_alerts(spark: SparkSession, data_dir: str, threshold: int = 75) -> DataFrame:
     """Alerts whose confidence reaches the threshold (inclusive; null never admitted)."""
     p = _packets(spark, data_dir)
-    return alerts.admit_alerts(alerts.derive_alerts(distinct_rows(p)), threshold)
+    return distinct_rows(alerts.admit_alerts(alerts.derive_alerts(p), threshold))
 
 
 ACTIVE_ALERTS_SQL = f"""
@@ -102,8 +102,8 @@ FROM {_DISTINCT} WHERE {_ADMIT}
 
 def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admitted alert as a display card: severity, icon, title and detail line."""
-    p = distinct_rows(_packets(spark, data_dir))
-    return alerts.format_alerts(alerts.admit_alerts(alerts.derive_alerts(p)))
+    admitted = alerts.admit_alerts(alerts.derive_alerts(_packets(spark, data_dir)))
+    return alerts.format_alerts(distinct_rows(admitted))
 
 
 ACTIVE_THREAT_HISTORY_SQL = f"""
@@ -449,7 +449,7 @@ t AS (SELECT protocol, sum(packets) AS tp, sum(recent) AS tr FROM p GROUP BY pro
 SELECT p.protocol, command, packets, recent AS recent_packets, packets / tp AS share,
        CASE WHEN tr > 0 THEN recent / tr END AS recent_share,
        packets = recent AND recent > 0 AS new_command,
-       NOT (packets = recent AND recent > 0) AND recent >= 3
+       NOT (packets = recent AND recent > 0)
          AND coalesce(CASE WHEN tr > 0 THEN recent / tr END
                       >= 3 * CASE WHEN tp - tr > 0 THEN (packets - recent) / (tp - tr) END,
                       false) AS surge

@@ -51,6 +51,9 @@ def monitor_views(packets: DataFrame, logs: DataFrame, sites: DataFrame,
     """All monitor views as of the given arrival points (inclusive)."""
     if packet_seq is not None:
         packets = packets.filter(F.col("seq") <= packet_seq)
+        # Threat readings taken after the newest of these packets are not known yet.
+        newest = packets.agg(F.max("ts")).first()[0]
+        threat_base = threat_base.filter(F.col("ts") <= F.lit(newest).cast("timestamp"))
     if log_seq is not None:
         logs = logs.filter(F.col("seq") <= log_seq)
     stats = _packet_stats(packets, threshold).cache()

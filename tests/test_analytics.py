@@ -3,6 +3,7 @@ quality, and the open-ended views (forecast, snapshot)."""
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -155,8 +156,6 @@ def test_empty_text_counts_as_a_distinct_value(spark):
 
 
 def test_monitor_snapshot_views_equal_standalone_views(spark, sf001):
-    import json
-
     from gridsentry.plans import logs as L
     from gridsentry.plans import sites as S
 
@@ -174,3 +173,13 @@ def test_monitor_snapshot_views_equal_standalone_views(spark, sf001):
                       for j in df.toJSON().collect())
         got = sorted(json.dumps(d, sort_keys=True) for d in by_view[view])
         assert got == want, view
+
+
+def test_snapshot_of_an_earlier_point_uses_no_later_reading(spark, sf0001):
+    packets = spark.read.parquet(f"{sf0001}/packets.parquet")
+    seq = packets.selectExpr("median(seq)").first()[0]
+    newest = packets.filter(f"seq <= {int(seq)}").selectExpr(
+        "date_format(max(ts), \"yyyy-MM-dd'T'HH:mm:ss\")").first()[0]
+    rows = snapshot.monitor_snapshot(spark, sf0001, packet_seq=int(seq)).filter("view = 'timeline'").collect()
+    points = [json.loads(r.payload)["point_ts"][:19] for r in rows]
+    assert points and max(points) <= newest

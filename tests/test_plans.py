@@ -11,6 +11,7 @@ import pytest
 
 from gridsentry.operators.ordered import MIN_SPLIT_ROWS_CONF
 from gridsentry.plans import logs, packets, sites
+from gridsentry.sources import tables
 
 
 def _plan(df) -> str:
@@ -96,3 +97,21 @@ def test_split_ordered_scans_match_sql(spark, fn, sql, which, sf001, odd_dir):
         assert_same(fn(spark, data_dir), duck(data_dir), sql)
     finally:
         spark.conf.unset(MIN_SPLIT_ROWS_CONF)
+
+
+ALERT_VIEWS = [packets.derive_alerts, packets.admit_alerts, packets.format_alerts]
+
+
+@pytest.mark.parametrize("fn", ALERT_VIEWS, ids=[f.__name__ for f in ALERT_VIEWS])
+def test_alert_filters_reach_the_scan(spark, sf0001, fn):
+    plan = _plan(fn(spark, sf0001))
+    assert "EqualTo(is_anomaly,1)" in plan
+    # Printed from the last step to the first: rows are filtered before they move.
+    assert plan.index("Exchange") < plan.index("Filter")
+
+
+def test_detector_moves_no_payload_text(spark, sf0001):
+    from gridsentry.operators.model import packet_features
+    from gridsentry.operators.retention import distinct_rows
+
+    assert "info" not in distinct_rows(packet_features(tables.packets(spark, sf0001))).columns
