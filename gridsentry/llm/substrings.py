@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from gridsentry.llm import text as X
+from gridsentry.session import cut_lineage
 
 LENGTH = 50
 GRAM = 20
@@ -94,15 +96,20 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     text is empty.  Documents without an id keep their text and take part in no
     match; rows with equal ids count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     same_gram, same_context = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
     elsewhere = ((F.min("context").over(same_gram) != F.max("context").over(same_gram))
                  & (F.min("doc_id").over(same_gram) != F.max("doc_id").over(same_gram)))
-    found = (_sampled_suffixes(docs.filter("doc_id is not null"))
+    known = docs.filter("doc_id is not null")
+    found = (_sampled_suffixes(known)
              .withColumn("first", F.min("doc_id").over(same_context)).withColumn("mixed", elsewhere)
              .withColumn("whole", F.col("doc_id") > F.col("first")).filter("whole or mixed")
              .select("doc_id", "start", "stop", "whole"))
-    single = (_strings(docs, found.filter("not whole"))
+    # Read twice below; without this, all suffixes would be sorted twice.
+    found = cut_lineage(found)
+    single = (_strings(known, found.filter("not whole"))
               .withColumn("first", F.min("doc_id").over(Window.partitionBy("string")))
               .filter("doc_id > first").select("doc_id", "start"))
     spans = (found.filter("whole").select("doc_id", "start", (F.col("stop") - 1 + LENGTH).alias("end"))
@@ -129,5 +136,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                  pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(spans, "doc_id", "left")
+    # The same join input as in _strings, so that Spark moves the texts once.
+    listed = known.join(spans, "doc_id", "left")
+    return (listed.unionByName(docs.filter("doc_id is null"), allowMissingColumns=True)
             .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
