@@ -90,8 +90,9 @@ def _removed_lines(docs: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that stand earlier
-    in the corpus: ``n_removed`` lines, and the text that stays."""
+    """Every document without the runs of lines (three or more, or 50 words or
+    more) that stand earlier in the corpus: ``n_removed`` lines, and the text that
+    stays."""
     docs = read_table(spark, data_dir, "documents")
     return _removed_lines(docs, repeated_runs(docs))
 

@@ -222,6 +222,15 @@ def test_repeated_line_runs(docs, texts, nothing):
     assert repeated_runs(nothing).count() == 0
 
 
+def test_long_passages_on_few_lines_are_runs(spark):
+    rng = random.Random(8)
+    line, a, b, short = (_sentence(rng, n) for n in (50, 30, 20, 49))
+    made = [f"{line}\n{a}\n{b}\n{short}", f"x\n{line}\ny", f"{a}\n \n{b}\nz", f"{a}\nz", f"u\n{short}",
+            f"{line}\n{line}"]
+    marked = repeated_runs(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert sorted(map(tuple, marked.collect())) == [(1, 1), (2, 0), (2, 2), (5, 0), (5, 1)]
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     sets = []
     for text in texts:
