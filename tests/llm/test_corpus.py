@@ -256,6 +256,15 @@ def test_shared_passages_are_found_once(docs, texts, nothing):
     assert repeated_paragraphs(nothing).count() == 0
 
 
+def test_short_lines_form_a_paragraph(spark):
+    rng = random.Random(9)
+    verse = "\n".join(_sentence(rng, n) for n in (14, 19, 3, 18))
+    a, b = _sentence(rng, 30), _sentence(rng, 30)
+    made = [f"{a}\n{verse}", f"{b}\n\n{verse} end\n\nx", verse.split("\n")[2]]
+    marked = repeated_paragraphs(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert sorted(map(tuple, marked.collect())) == [(1, 2), (1, 3), (1, 4), (1, 5)]
+
+
 def test_repeated_strings_match_all_positions(docs, texts, nothing):
     first, want = {}, {}
     for i, text in enumerate(texts):
