@@ -16,6 +16,7 @@ from gridsentry.llm.lines import drop_lines
 from gridsentry.llm.near_duplicates import near_duplicates
 from gridsentry.llm.packing import pack
 from gridsentry.llm.paragraphs import repeated_paragraphs
+from gridsentry.llm.passages import repeated_passages
 from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
 from gridsentry.llm.substrings import remove_repeated_strings
@@ -98,14 +99,20 @@ def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def repeated_paragraph_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which paragraphs of every document nearly repeat an earlier paragraph of
-    the corpus: their number and their line numbers from 0."""
+    """What every document repeats from earlier in the corpus.
+
+    ``removed_lines`` are the numbers (from 0) of the lines that belong to a nearly
+    repeated paragraph or lie whole in a repeated passage, ``n_removed`` their
+    count.  ``spans`` are the repeated passages of 50 words or more as byte ranges
+    of the text, also those inside a line that is otherwise new.
+    """
     docs = read_table(spark, data_dir, "documents")
-    lists = (repeated_paragraphs(docs).groupBy("doc_id")
-             .agg(F.array_sort(F.collect_list("line")).alias("removed_lines")))
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    return (docs.select("doc_id").join(lists, "doc_id", "left")
-            .select("doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")))
+    lists = repeated_paragraphs(docs).groupBy("doc_id").agg(F.collect_list("line").alias("near"))
+    none = F.array().cast("array<int>")
+    removed = F.array_sort(F.array_union(F.coalesce("near", none), F.coalesce("lines", none)))
+    return (docs.select("doc_id").join(lists, "doc_id", "left").join(repeated_passages(docs), "doc_id", "left")
+            .select("doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"),
+                    F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")).alias("spans")))
 
 
 def substring_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from gridsentry.llm.lines import drop_lines
 from gridsentry.llm.near_duplicates import near_duplicates
 from gridsentry.llm.packing import pack, plan_windows
 from gridsentry.llm.paragraphs import repeated_paragraphs
+from gridsentry.llm.passages import repeated_passages
 from gridsentry.llm.quality import FEATURES, fit_trees, score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
 from gridsentry.llm.substrings import remove_repeated_strings
@@ -265,6 +266,32 @@ def test_short_lines_form_a_paragraph(spark):
     assert sorted(map(tuple, marked.collect())) == [(1, 2), (1, 3), (1, 4), (1, 5)]
 
 
+def test_repeated_passages_match_all_windows(spark, docs, texts, nothing):
+    rng = random.Random(10)
+    passage = _sentence(rng, 51)
+    inside = [f"{_sentence(rng, 60)} {passage} {_sentence(rng, 60)}",
+              f"{_sentence(rng, 9)}\n{passage.upper().replace(' ', chr(10), 3)} é {_sentence(rng, 70)}"]
+    everything = [*texts, *inside]
+    more = spark.createDataFrame(list(enumerate(inside, len(texts))), "doc_id long, text string")
+    seen, want = set(), {}
+    for i, text in enumerate(everything):
+        words = list(SPACED.finditer(text or ""))
+        keys = [w.group().lower() for w in words]
+        gone = set()
+        for k in range(len(keys) - 49):
+            window = tuple(keys[k:k + 50])
+            gone |= set(range(k, k + 50)) if window in seen else set()
+            seen.add(window)
+        if gone:
+            spans = [(words[k].start(), words[next(n for n in range(k, len(words)) if n + 1 not in gone)].end())
+                     for k in sorted(gone) if k - 1 not in gone]
+            want[i] = [(len(text[:a].encode()), len(text[:b].encode())) for a, b in spans]
+    got = {r.doc_id: r for r in repeated_passages(docs.select("doc_id", "text").union(more)).collect()}
+    assert {i: [tuple(x) for x in r.spans] for i, r in got.items()} == want
+    assert got[len(everything) - 1].lines == [1, 2, 3]
+    assert repeated_passages(nothing).count() == 0
+
+
 def test_repeated_strings_match_all_positions(docs, texts, nothing):
     first, want = {}, {}
     for i, text in enumerate(texts):
