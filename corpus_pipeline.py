@@ -37,8 +37,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every near-duplicate class."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of every near-duplicate class, without further copies of its
+    row.  Documents without an id belong to no class and stay."""
+    kept = near_duplicates(docs).filter("kept").select("doc_id")
+    once = (docs.join(kept, "doc_id", "left_semi").withColumn("_text_key", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns))
+    return once.union(docs.filter("doc_id is null"))
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

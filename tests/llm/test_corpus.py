@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+from corpus_pipeline import remove_near_duplicates
 from gridsentry.llm.decontamination import find_benchmark_passages
 from gridsentry.llm.language import identify_language, train_profiles
 from gridsentry.llm.line_runs import repeated_runs
@@ -257,6 +258,14 @@ def test_shared_passages_are_found_once(docs, texts, nothing):
     assert repeated_paragraphs(nothing).count() == 0
 
 
+def test_rows_without_id_stay_and_copies_of_a_row_go(spark):
+    rng = random.Random(11)
+    a, b, c = (_sentence(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (None, c), (None, None)]
+    left = remove_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (3, b), (None, c), (None, None)])
+
+
 def test_short_lines_form_a_paragraph(spark):
     rng = random.Random(9)
     verse = "\n".join(_sentence(rng, n) for n in (14, 19, 3, 18))
