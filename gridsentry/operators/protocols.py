@@ -16,8 +16,10 @@ SUSPICIOUS_FLAG = "Suspicious Flag"
 
 
 def protocol_events(packets: DataFrame) -> DataFrame:
-    """Normalise packets into protocol events (response time in ms)."""
+    """Normalise packets into protocol events (response time in ms, 0 where the
+    table has no such column)."""
     anomalous = C.is_anomalous()
+    response = F.col("response_time") if "response_time" in packets.columns else F.lit(0.0)
     return packets.select(
         "seq", "ts", "protocol",
         F.col("flags").alias("command"),
@@ -25,7 +27,7 @@ def protocol_events(packets: DataFrame) -> DataFrame:
         "destination",
         anomalous.alias("is_anomaly"),
         F.when(anomalous, F.lit(SUSPICIOUS_FLAG)).alias("anomaly_type"),
-        (F.col("response_time") * F.lit(1000.0)).alias("response_ms"))
+        (response * F.lit(1000.0)).alias("response_ms"))
 
 
 def _labelled(packets: DataFrame, by: Sequence[str], last: int | None) -> DataFrame:

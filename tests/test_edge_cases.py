@@ -250,3 +250,10 @@ def test_a_long_quoted_csv_field_parses(spark):
     row = spark.createDataFrame([(line,)], "t string").select(
         F.regexp_extract_all("t", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).first()
     assert [len(f) for f in row.f] == [90_002, 1]
+
+
+def test_events_without_a_response_column_take_no_time(spark):
+    p = _packets(spark, [dict(), dict(response_time=None)])
+    assert [r.response_ms for r in protocols.protocol_events(p).orderBy("seq").collect()] == [10.0, None]
+    without = protocols.protocol_events(p.drop("response_time")).collect()
+    assert [r.response_ms for r in without] == [0.0, 0.0]
