@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsentry.llm.alignment import align_tokenizers
 from gridsentry.llm.decontamination import find_benchmark_passages
 from gridsentry.llm.language import identify_language, train_profiles
 from gridsentry.llm.line_runs import repeated_runs
@@ -120,3 +121,9 @@ def substring_deduplicated_documents(spark: SparkSession, data_dir: str) -> Data
     smaller id; what is left is represented by its checksum."""
     found = remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual the
+    id pairs are that meet in it."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"))
