@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.llm.alignment import align_tokenizers
 from gridsentry.llm.decontamination import find_benchmark_passages
+from gridsentry.llm.filter_audit import audit_filters
 from gridsentry.llm.language import identify_language, train_profiles
 from gridsentry.llm.line_runs import repeated_runs
 from gridsentry.llm.lines import drop_lines
@@ -22,6 +23,7 @@ from gridsentry.llm.quality import score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
 from gridsentry.llm.substrings import remove_repeated_strings
 from gridsentry.llm.tokens import token_pieces
+from gridsentry.llm.toxicity import score_toxicity, train_toxicity_model
 from gridsentry.sources.tables import read_table
 
 
@@ -127,3 +129,19 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document, and how usual the
     id pairs are that meet in it."""
     return align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language's documents, in every
+    order, and what good or toxic documents go with it."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic.  One document in four is held out: its
+    label takes no part in training, so accuracy can be measured on it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = score_toxicity(docs, train_toxicity_model(docs, labels.filter(~held_out)), ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
