@@ -49,13 +49,19 @@ def _default_buckets(df: DataFrame) -> int:
         return 200
 
 
-def _search(value: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Bucket id = number of bounds <= value, as a balanced comparison tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value < F.lit(bounds[mid]), _search(value, bounds, lo, mid)
-                  ).otherwise(_search(value, bounds, mid + 1, hi))
+def _search(value: Column, bounds: list[int]) -> Column:
+    """Bucket id = number of bounds <= value.
+
+    A binary search over one constant array: ever smaller steps are taken while
+    the bound they lead to is not above the value, so the expression keeps its size
+    however many buckets there are.
+    """
+    if not bounds:
+        return F.lit(0)
+    listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.try_element_at(listed, at + step) <= value, at + step).otherwise(at))
 
 
 def _stand_in(field: T.StructField) -> Column:
@@ -119,7 +125,7 @@ class _Plan:
         row = src.select(order_long.alias("_v")).agg(
             F.percentile_approx("_v", probs, 10_000).alias("b")).first()
         bounds = sorted({int(b) for b in (row["b"] or []) if b is not None})
-        self.expr = _search(order_long, bounds, 0, len(bounds))
+        self.expr = _search(order_long, bounds)
 
     def apply(self, df: DataFrame, keys: list[str]) -> DataFrame:
         """Add ``_hot`` and ``_bucket`` to ``df`` (which has the key columns)."""

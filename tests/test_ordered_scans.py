@@ -114,3 +114,17 @@ def test_null_group_key_is_one_group(spark):
                                 n_buckets=3, min_split_rows=0).collect()
     nxt = {r["seq"]: r["n_seq"] for r in out}
     assert nxt == {4: 1, 1: 2, 2: None, 3: 5, 5: None}
+
+
+def test_range_search_finds_the_bucket_of_every_value(spark):
+    """The number of bounds at or below a value, for many numbers of bounds."""
+    import bisect
+
+    from gridsentry.operators.ordered import _search
+
+    values = [-(1 << 62), -7, 0, 1, 2, 50, 51, 999, 1 << 62]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n in (0, 1, 2, 3, 7, 8, 300):
+        bounds = [3 * i - 9 for i in range(n)]
+        got = {r.v: r.b for r in df.select("v", _search(df.v, bounds).alias("b")).collect()}
+        assert got == {v: bisect.bisect_right(bounds, v) for v in values}
