@@ -341,3 +341,44 @@ def positions(df: DataFrame, out: str, by: Sequence[str] = (), order: str = "seq
     y = running_count(df, F.lit(True), "_cnt", by=by, order=order, n_buckets=n_buckets,
                       min_split_rows=min_split_rows, bounds_from=bounds_from)
     return y.withColumn(out, (F.col("_cnt") - 1).cast("long")).drop("_cnt")
+
+
+def nearest_of_other(df: DataFrame, group: str, value: str, order: str = "seq",
+                     n_buckets: int | None = None, min_split_rows: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
+    """Attach ``<value>_before`` and ``<value>_after``: the value of the nearest
+    earlier and later row, in ``order`` over the whole table, whose ``group`` differs.
+
+    ``order`` is unique and ``group`` never null.  A bucket in which one group fills
+    the border takes the value from beyond it: three or four rows per bucket hold all
+    that can be needed there.
+    """
+    plan, x, _ = _setup(df, (), F.col(order), n_buckets, min_split_rows, bounds_from)
+    row = F.struct(F.col(order).alias("o"), F.col(group).alias("g"), F.col(value).alias("v"))
+
+    def attach(rows: DataFrame, row: Column, part: list) -> DataFrame:
+        """``_before`` and ``_after`` of every row within its part."""
+        w = Window.partitionBy(*part)
+        for out, way in (("_before", row["o"].asc()), ("_after", row["o"].desc())):
+            ordered = w.orderBy(way)
+            rows = rows.withColumn("_last", F.lag(row).over(ordered))
+            rows = rows.withColumn(out, F.last(F.when(F.col("_last")["g"] != row["g"], F.col("_last")),
+                                               ignorenulls=True)
+                                   .over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        return rows.drop("_last")
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        first, last = F.min(F.struct(row.alias("r"), "_after")), F.max(F.struct(row.alias("r"), "_before"))
+        ends = rows.groupBy(BUCKET).agg(first.alias("_f"), last.alias("_l"))
+        border = (ends.select(F.explode(F.array_compact(F.array("_f.r", "_f._after", "_l._before", "_l.r"))).alias("r"))
+                  .distinct())
+        found = attach(border, F.col("r"), []).select(F.col("r.o").alias("o"), "_before", "_after")
+        a, b = found.alias("a"), found.alias("b")
+        return (ends.join(a, F.col("_f.r.o") == F.col("a.o")).join(b, F.col("_l.r.o") == F.col("b.o"))
+                .select(BUCKET, F.col("a._before").alias("_earlier"), F.col("b._after").alias("_later")))
+
+    none = F.lit(None).cast(df.select(row.alias("r")).schema["r"].dataType)
+    y = _finish(attach(x, row, [BUCKET]), plan, [], summarize, {"_earlier": none, "_later": none}, drop=[])
+    return (y.withColumn(f"{value}_before", F.coalesce("_before", "_earlier")["v"])
+            .withColumn(f"{value}_after", F.coalesce("_after", "_later")["v"])
+            .drop("_before", "_after", "_earlier", "_later"))

@@ -87,6 +87,11 @@ def split_csv(text: Column) -> tuple[Column, Column]:
     return fields, covered
 
 
+def header_fields(text: str) -> Column:
+    """The column names in the text of a file's first line."""
+    return split_csv(_clean_text(F.col(text), F.lit(1)))[0]
+
+
 def _unquote(f: Column) -> Column:
     """Strip the enclosing quotes of a quoted field and undouble inner quotes."""
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
