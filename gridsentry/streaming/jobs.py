@@ -2,13 +2,14 @@
 
 Three patterns, chosen per view:
 
-* **Append sinks** (packets, deduplicated packets, alerts, log table): the
-  stream is filtered and deduplicated by ``seq`` with Spark's streaming
-  deduplication state, then written by the Parquet file sink, whose commit
-  log makes the output exactly once across restarts.
+* **Append sinks** (packets, alerts): the stream is filtered, deduplicated by
+  ``seq`` with Spark's streaming state where needed, and written by the Parquet
+  file sink, whose commit log makes the output exactly once across restarts.
+  Where nearly every packet or log is passed on (deduplicated packets, log
+  table), the seen ``seq`` values are kept as intervals instead.
 * **Keyed aggregates** (hourly alert rates, chain summaries, per-site
   alerts): Spark's streaming aggregation state in update mode; each batch's
-  changed keys go to a versioned table and readers take the newest row per
+  changed keys go to a keyed table and readers take the newest row per
   key.  Late rows are never dropped because no watermark evicts state.
 * **Count-bounded views** (last 20 alerts, last 500 packets, last 200 logs,
   trailing means): ``foreachBatch`` combines the previous small snapshot
@@ -36,6 +37,7 @@ from gridsentry.operators.retention import rank_newest, retain_last
 from gridsentry.sources import capture_csv
 from gridsentry.sources.tables import PACKET_SCHEMA, SENSOR_LOG_SCHEMA
 from gridsentry.streaming import snapshots as S
+from gridsentry.streaming.seen import pass_once
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -68,8 +70,7 @@ def start_packet_copy(packets: DataFrame, sink: str, checkpoint: str,
 def start_packet_dedup(packets: DataFrame, sink: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Pass each distinct packet once, however far apart its copies arrive."""
-    return _start(packets.dropDuplicates(["seq"]).writeStream.format("parquet"),
-                  checkpoint, trigger, sink)
+    return _append_once(packets, lambda rows: rows, sink, checkpoint, trigger)
 
 
 def start_alert_sink(packets: DataFrame, sink: str, checkpoint: str,
@@ -88,16 +89,29 @@ def start_alert_sink(packets: DataFrame, sink: str, checkpoint: str,
 def start_log_ingest(logs: DataFrame, sink: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct log once, with status, code, lane and abnormal flag."""
-    d = logs.dropDuplicates(["seq"])
-    table = d.select("seq", "ts", "site_id", "source", F.col("event.status").alias("status"),
-                     F.col("event.code").cast("int").alias("code"), "correlation_id",
-                     C.lane("source").alias("lane"),
-                     C.is_abnormal("event.status").alias("abnormal"))
-    return _start(table.writeStream.format("parquet"), checkpoint, trigger, sink)
+    def table(rows: DataFrame) -> DataFrame:
+        return rows.select("seq", "ts", "site_id", "source", F.col("event.status").alias("status"),
+                           F.col("event.code").cast("int").alias("code"), "correlation_id",
+                           C.lane("source").alias("lane"), C.is_abnormal("event.status").alias("abnormal"))
+    return _append_once(logs, table, sink, checkpoint, trigger)
+
+
+def _append_once(stream: DataFrame, form, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Append ``form(rows)`` for the rows of each batch that no earlier one held.  What
+    was seen is kept in a folder of ``sink`` that readers pass over."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        fresh = pass_once(batch, f"{sink}/_seen", batch_id)
+        S.append_rows(form(fresh), sink, batch_id)
+        fresh.unpersist()
+    return _for_each_batch(stream, step, checkpoint, trigger)
+
+
+def read_log_table(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).drop(S.VERSION)
 
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(sink).select(*schema.names)
 
 
 # -------------------------------------------------------------- keyed aggregates
@@ -108,9 +122,9 @@ RATE_SCHEMA = T.StructType([
     T.StructField("admitted", T.LongType())])
 
 
-def _versioned_updates(table: str):
+def _updates(table: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        S.write_version(batch, table, batch_id)
+        S.write_updates(batch, table, batch_id, keys)
     return write
 
 
@@ -119,7 +133,7 @@ def start_alert_rate_hourly(packets: DataFrame, table: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Hourly packet, anomaly and admitted counts per protocol by event hour."""
     agg = alerts.alert_rate_hourly(packets, threshold)
-    return _for_each_batch(agg, _versioned_updates(table), checkpoint, trigger, update=True)
+    return _for_each_batch(agg, _updates(table, ["hour", "protocol"]), checkpoint, trigger, update=True)
 
 
 def read_alert_rate_hourly(spark: SparkSession, table: str) -> DataFrame:
@@ -145,7 +159,7 @@ def start_chain_summary(logs: DataFrame, table: str, checkpoint: str,
                 F.count_if(src == "network").alias("n_network"),
                 F.count_if(src == "scada").alias("n_scada"),
                 F.count_if(src == "sensor").alias("n_sensor")))
-    return _for_each_batch(agg, _versioned_updates(table), checkpoint, trigger, update=True)
+    return _for_each_batch(agg, _updates(table, ["correlation_id"]), checkpoint, trigger, update=True)
 
 
 def read_chain_summary(spark: SparkSession, table: str) -> DataFrame:
@@ -169,7 +183,7 @@ def start_site_alerts(packets: DataFrame, feeds: DataFrame, table: str, checkpoi
            .dropDuplicates(["seq"]))
     counts = (adm.join(small_side(feeds.select("feed_id", "site_id")), "feed_id")
               .groupBy("site_id").agg(F.count(F.lit(1)).alias("alerts")))
-    return _for_each_batch(counts, _versioned_updates(table), checkpoint, trigger, update=True)
+    return _for_each_batch(counts, _updates(table, ["site_id"]), checkpoint, trigger, update=True)
 
 
 def read_site_status(spark: SparkSession, table: str, sites: DataFrame,
@@ -196,9 +210,9 @@ def start_active_alerts(packets: DataFrame, table: str, checkpoint: str,
     """Keep the ``n`` newest admitted alerts; a copy never takes a second slot."""
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = S.read_version(spark, table, batch_id - 1, ALERT_STATE_SCHEMA)
+        prev = S.read_snapshot(spark, table, batch_id - 1, ALERT_STATE_SCHEMA)
         new = batch.filter(C.is_admitted(threshold=threshold)).select(*ALERT_STATE_COLUMNS)
-        S.write_version(retain_last(prev.unionByName(new), n), table, batch_id)
+        S.write_snapshot(retain_last(prev.unionByName(new), n), table, batch_id)
     return _for_each_batch(packets, step, checkpoint, trigger)
 
 
@@ -229,12 +243,12 @@ def start_system_metrics(packets: DataFrame, table: str, checkpoint: str,
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = S.read_version(spark, f"{table}/admitted", batch_id - 1, METRIC_SEEN_SCHEMA)
-        last = S.read_version(spark, f"{table}/latest", batch_id - 1, METRIC_LAST_SCHEMA)
+        seen = S.read_snapshot(spark, f"{table}/admitted", batch_id - 1, METRIC_SEEN_SCHEMA)
+        last = S.read_snapshot(spark, f"{table}/latest", batch_id - 1, METRIC_LAST_SCHEMA)
         adm = batch.filter(C.is_admitted(threshold=threshold)).select("seq")
-        S.write_version(retain_last(seen.unionByName(adm), cap), f"{table}/admitted", batch_id)
+        S.write_snapshot(retain_last(seen.unionByName(adm), cap), f"{table}/admitted", batch_id)
         newest = retain_last(last.unionByName(batch.select("seq", "response_time")), 1)
-        S.write_version(newest, f"{table}/latest", batch_id)
+        S.write_snapshot(newest, f"{table}/latest", batch_id)
     return _for_each_batch(packets, step, checkpoint, trigger)
 
 
@@ -258,8 +272,8 @@ def start_protocol_mix(packets: DataFrame, table: str, checkpoint: str, last: in
     """Keep the newest ``last`` distinct packets; the mix is computed from them."""
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = S.read_version(spark, table, batch_id - 1, MIX_STATE_SCHEMA)
-        S.write_version(retain_last(prev.unionByName(batch.select(*MIX_STATE_COLUMNS)), last),
+        prev = S.read_snapshot(spark, table, batch_id - 1, MIX_STATE_SCHEMA)
+        S.write_snapshot(retain_last(prev.unionByName(batch.select(*MIX_STATE_COLUMNS)), last),
                         table, batch_id)
     return _for_each_batch(packets, step, checkpoint, trigger)
 
@@ -289,8 +303,8 @@ def start_response_baseline(packets: DataFrame, table: str, checkpoint: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tail = S.read_version(spark, f"{table}/tail", batch_id - 1, BASELINE_SCHEMA).cache()
-        cnt = S.read_version(spark, f"{table}/dropped", batch_id - 1, DROPPED_SCHEMA).agg(
+        tail = S.read_snapshot(spark, f"{table}/tail", batch_id - 1, BASELINE_SCHEMA).cache()
+        cnt = S.read_snapshot(spark, f"{table}/dropped", batch_id - 1, DROPPED_SCHEMA).agg(
             F.coalesce(F.sum("dropped"), F.lit(0)).alias("d"),
             F.coalesce(F.sum("accepted"), F.lit(0)).alias("a"),
             F.max("max_seq").alias("m")).first()
@@ -310,12 +324,12 @@ def start_response_baseline(packets: DataFrame, table: str, checkpoint: str,
         out = (out.filter(F.col("_p") >= n_tail)
                .withColumn("position", (F.col("_p") - n_tail + prev_n).cast("long"))
                .select("position", "seq", "actual", "baseline")).cache()
-        S.write_version(out, f"{table}/rows", batch_id)
+        S.append_rows(out, f"{table}/rows", batch_id)
         new_tail = retain_last(tail.unionByName(out), keep) if keep > 0 else tail.limit(0)
-        S.write_version(new_tail, f"{table}/tail", batch_id)
+        S.write_snapshot(new_tail, f"{table}/tail", batch_id)
         top = max(x for x in (prev_max, new_max) if x is not None) if (
             prev_max is not None or new_max is not None) else None
-        S.write_version(spark.createDataFrame(
+        S.write_snapshot(spark.createDataFrame(
             [(prev_dropped + n_rows - n_fresh, prev_n + n_fresh, top)], DROPPED_SCHEMA),
             f"{table}/dropped", batch_id)
         out.unpersist()
@@ -348,10 +362,10 @@ def start_correlation_edges(logs: DataFrame, table: str, checkpoint: str, last:
     each batch; a late log that sorts between two logs replaces their edge."""
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = S.read_version(spark, f"{table}/logs", batch_id - 1, LOG_STATE_SCHEMA)
+        prev = S.read_snapshot(spark, f"{table}/logs", batch_id - 1, LOG_STATE_SCHEMA)
         kept = retain_last(prev.unionByName(batch.select(*LOG_STATE_COLUMNS)), last).cache()
-        S.write_version(kept, f"{table}/logs", batch_id)
-        S.write_version(correlation.correlation_edges(kept, last=last), f"{table}/edges",
+        S.write_snapshot(kept, f"{table}/logs", batch_id)
+        S.write_snapshot(correlation.correlation_edges(kept, last=last), f"{table}/edges",
                         batch_id)
         kept.unpersist()
     return _for_each_batch(logs, step, checkpoint, trigger)
@@ -367,8 +381,8 @@ def start_csv_ingest(exports: DataFrame, table: str, checkpoint: str,
     def step(batch: DataFrame, batch_id: int) -> None:
         checked = capture_csv.check_capture_lines(capture_csv.file_lines(batch)).persist()
         rows, rejects = capture_csv.split_checked(checked)
-        S.write_version(rows, f"{table}/packets", batch_id)
-        S.write_version(rejects, f"{table}/rejected", batch_id)
+        S.append_rows(rows, f"{table}/packets", batch_id)
+        S.append_rows(rejects, f"{table}/rejected", batch_id)
         checked.unpersist()
     return _for_each_batch(exports, step, checkpoint, trigger)
 

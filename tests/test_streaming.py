@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from gridsentry.operators import alerts, protocols
 from gridsentry.sources.tables import PACKET_SCHEMA
@@ -139,3 +140,44 @@ def test_csv_export_stream_reads_each_file_once(spark, tmp_path):
         [("b.csv", 2, "bad_response_time")]
     assert capture_csv.PACKET_ROW_SCHEMA.fieldNames() == \
         J.read_csv_ingest(spark, str(tmp_path / "out")).columns
+
+
+def test_stream_tables_stay_bounded_and_current(spark, tmp_path):
+    """Many batches, some run twice, against plain dicts."""
+    from gridsentry.streaming import snapshots as S
+
+    view, keyed = str(tmp_path / "view"), str(tmp_path / "keyed")
+    schema = T.StructType.fromDDL("k long, v long")
+    merge_every, S.MERGE_EVERY = S.MERGE_EVERY, 3
+    newest: dict[int, int] = {}
+    try:
+        for b in range(14):
+            rows = [(k, b) for k in range(b % 4)]
+            newest.update(rows)
+            for _ in range(1 + (b % 3 == 2)):
+                df = spark.createDataFrame(rows, schema).coalesce(1)
+                S.write_snapshot(df, view, b)
+                S.write_updates(df, keyed, b, ["k"])
+            assert sorted(map(tuple, S.latest_snapshot(spark, view, schema).collect())) == rows
+            assert sorted(map(tuple, S.read_snapshot(spark, view, b, schema).collect())) == rows
+            assert dict(map(tuple, S.latest_per_key(spark, keyed, schema, ["k"]).collect())) == newest
+    finally:
+        S.MERGE_EVERY = merge_every
+    assert len(list((tmp_path / "view").iterdir())) == S.SNAPSHOTS
+    assert len(list((tmp_path / "keyed" / "updates").iterdir())) == 6
+    assert len(list((tmp_path / "keyed" / "merged").iterdir())) == 2
+
+
+def test_seen_rows_are_kept_as_intervals(spark, tmp_path):
+    from gridsentry.streaming import seen, snapshots as S
+
+    table, known = str(tmp_path / "seen"), set()
+    batches = [[1, 2, 3, 3, 7], [4, 5, 7, 1], [6, seen.STRETCH, seen.STRETCH - 1], [100, 2, 6], [8, 9, 100]]
+    for b, values in enumerate(batches):
+        for _ in range(2):  # the second time as after a restart
+            got = [r.seq for r in seen.pass_once(spark.createDataFrame([(v,) for v in values], "seq long"), table, b).collect()]
+            assert sorted(got) == sorted(set(values) - known)
+        known |= set(values)
+    kept = S.latest_per_key(spark, table, T.StructType.fromDDL(seen.SEEN), ["stretch"]).collect()
+    assert {r.stretch: [tuple(x) for x in r.seen] for r in kept} == {
+        0: [(1, 9), (100, 100), (seen.STRETCH - 1, seen.STRETCH - 1)], 1: [(seen.STRETCH, seen.STRETCH)]}
