@@ -8,7 +8,7 @@ A key shared by m texts first yields m - 1 candidates, each text with the one
 that shares most keys with others (usually the original), so a large group of
 near copies costs in proportion to its size.  Texts that share a key but ended up
 in different classes are then compared directly, so that no link is lost; pairs
-that can't reach the threshold by their counts of shared shingles are never made.
+that can't reach the threshold by bitmaps of their shingles are never made.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from gridsentry.session import cut_lineage
 
 SHINGLE = 5
 PERCENT = 75
+BITMAP = 1024
 
 
 def shingle_sets(block: X.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -82,25 +83,30 @@ def _close_in_size(a: str, b: str) -> Column:
     return ((100 * F.least(a, b) >= PERCENT * F.greatest(a, b)))
 
 
-def _shared_outside(named: DataFrame, texts: DataFrame) -> DataFrame:
-    """``outside``: how many shingles of each text also stand in a text of another
-    class.  No text of another class can share more than that with it, which
-    rules out most pairs of a large group before they are made."""
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """``text_key`` and ``bits`` of each text: every shingle flips one of 1,024 bits.
+
+    Two texts differ in no more bits than there are shingles that only one of them
+    has, so the bits rule out most pairs of a large group before they are made."""
 
     def run(batches):
         for batch, block in X.blocks(batches, "text", lower=True):
             values, offsets = shingle_sets(block)
-            owner = pa.array(np.repeat(np.arange(block.docs), np.diff(offsets)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(["text_key", "class"]).take(owner).columns, pa.array(values.view(np.int64))],
-                names=["text_key", "class", "shingle"])
+            owner = np.repeat(np.arange(block.docs), np.diff(offsets))
+            at = (X.mix(values) >> np.uint64(64 - BITMAP.bit_length() + 1)).astype(np.int64)
+            odd = np.bincount(owner * BITMAP + at, minlength=block.docs * BITMAP) % 2 == 1
+            bits = np.packbits(odd, bitorder="little").view("<i8")
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(block.docs + 1) * (BITMAP // 64), pa.int32()), pa.array(bits))
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), lists], names=["text_key", "bits"])
+
+    return texts.select("text_key", "text").mapInArrow(run, "text_key long, bits array<long>")
+
 
-    shingles = (texts.join(named.select("text_key", "class").distinct(), "text_key")
-                .select("text_key", "class", "text")
-                .mapInArrow(run, "text_key long, class long, shingle long"))
-    spread = (shingles.groupBy("shingle").agg(F.min("class").alias("x"), F.max("class").alias("y"))
-              .filter("x < y").select("shingle"))
-    return shingles.join(spread, "shingle").groupBy("text_key").agg(F.count(F.lit(1)).alias("outside"))
+def _may_be_similar() -> Column:
+    """Without this, two sets can't be similar enough: at a similarity of p percent,
+    (100 - p) / (100 + p) of their shingles together are in one of them only."""
+    differ = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP // 64)), F.lit(0))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n_shingles") + F.col("n_shingles_b"))
 
 
 def similar_classes(keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -132,11 +138,11 @@ def similar_classes(keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -
     mixed = (named.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"))
              .filter("x < y").select("key"))
     named = cut_lineage(named.join(mixed, "key"))
-    named = cut_lineage(named.join(_shared_outside(named, texts), "text_key"))
-    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class", "outside")])
-    most = F.least("outside", "outside_b")
-    rest = (named.join(other, "key").filter("class < class_b")
-            .filter(100 * most >= PERCENT * (F.col("n_shingles") + F.col("n_shingles_b") - most))
+    bits = _bitmaps(texts.join(named.select("text_key").distinct(), "text_key", "left_semi")).dropDuplicates(["text_key"])
+    named = cut_lineage(named.join(bits, "text_key"))
+    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class", "bits")])
+    rest = (named.join(other, "key").filter("class < class_b").filter(_close_in_size("n_shingles", "n_shingles_b"))
+            .filter(_may_be_similar())
             .select(F.least("text_key", "text_key_b").alias("a"), F.greatest("text_key", "text_key_b").alias("b"))
             .distinct().join(first, ["a", "b"], "left_anti"))
     rest = cut_lineage(rest)

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridsentry.llm import text as X
@@ -16,10 +17,8 @@ END_OF_DOCUMENT = 1
 KNOWN_WORDS = 600_000
 # ASCII marks that the tokenizer takes as one run behind a word's letters.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# Texts with these are not lower-cased beforehand: two letters whose lower case
-# depends on the library, and the mark of special tokens, which are matched as
-# written.
-AS_WRITTEN = ("\u03a3", "\u0130", "<|")
+# Texts are encoded in blocks of this size, in which most words repeat.
+BLOCK_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -53,21 +52,26 @@ class WordEncoder:
         for word, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers.  Every
+        distinct word is looked up once."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        split = [(text if any(mark in text for mark in AS_WRITTEN) else text.lower())
-                 .replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_pylist()
+        new = set(names) - self.known.keys()
         marked = [(w, stem, w[len(stem):]) for w in new
                   if (stem := w.rstrip(MARKS)) != w and stem.isalpha()]
         parts = new.difference([w for w, _, _ in marked])
         parts.update([stem for _, stem, _ in marked], [marks for _, _, marks in marked])
         self._learn(parts - self.known.keys())
         self.known.update([(w, self.known[stem] + self.known[marks]) for w, stem, marks in marked])
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        ids = pa.array([self.known[w] for w in names], pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1]
+        raw = memoryview(ids.buffers()[2] or b"")
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [bytes(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -100,8 +104,8 @@ def token_pieces(docs: DataFrame, window: int, tokenizer_file: str | None = None
 
     def run(batches):
         encoder = _encoder(definition)
-        for batch, _ in X.blocks(batches):
-            found = encoder.encode(batch.column("text").fill_null("").to_pylist())
+        for batch, _ in X.blocks(batches, limit=BLOCK_BYTES):
+            found = encoder.encode(batch.column("text").fill_null(""))
             rows, starts, ids, sizes = [], [], [], []
             for row, tokens in enumerate(found):
                 tokens += end

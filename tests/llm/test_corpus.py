@@ -313,3 +313,32 @@ def test_repeated_strings_match_all_positions(docs, texts, nothing):
     got = {r.doc_id: (r.n_removed, zlib.crc32(r.kept)) for r in remove_repeated_strings(docs).collect()}
     assert got == want
     assert remove_repeated_strings(nothing).count() == 0
+
+
+def test_a_large_group_of_edited_copies_matches_all_pairs(spark):
+    """Copies whose similarity to each other lies around the threshold."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(160)]
+    made = []
+    for _ in range(150):
+        words = base[:]
+        for at in rng.sample(range(160), rng.randrange(1, 5)):
+            words[at] = f"x{rng.randrange(10**6)}"
+        made.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in made]
+    root = list(range(len(made)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(made)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                x, y = sorted((find(i), find(j)))
+                root[y] = x
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: find(i) for i in range(len(made))}
+    assert 1 < len(set(got.values())) < len(made)
