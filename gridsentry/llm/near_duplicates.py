@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.llm.similar import similar_classes, sketch
+from gridsentry.llm.similar import similar_classes, sketch, table_key
 from gridsentry.session import cut_lineage
 
 # Two documents of similarity s share a table unless fewer than two collections
@@ -38,15 +38,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     distinct = cut_lineage(sketched.filter("n_shingles > 0 and doc_id is not null").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")))
-    tables = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.col("sketch")[i], F.col("sketch")[j])
-                       for i, j in combinations(range(COLLECTIONS), 2)])
+    tables = F.array(*[table_key([i, j]) for i, j in combinations(range(COLLECTIONS), 2)])
     keyed = distinct.select(F.explode(tables).alias("key"), "text_key", "n_shingles")
 
     def fetch(keys: DataFrame) -> DataFrame:
         wanted = distinct.join(keys, "text_key").select("doc_id", "text_key")
         return rows.join(wanted, "doc_id").filter(key == F.col("text_key")).select("text_key", "text")
 
-    classes = similar_classes(keyed, fetch)
+    classes = similar_classes(keyed, distinct, COLLECTIONS, 2, fetch)
     named = cut_lineage(distinct.select("text_key", "doc_id").join(classes, "text_key", "left")
                         .withColumn("class_key", F.coalesce("class_key", "text_key")))
     smallest = named.groupBy("class_key").agg(F.min("doc_id").alias("component_id"))

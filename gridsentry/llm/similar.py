@@ -26,7 +26,7 @@ from gridsentry.session import cut_lineage
 
 SHINGLE = 5
 PERCENT = 75
-BITMAP = 1024
+BITMAP = 512
 
 
 def shingle_sets(block: X.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +84,7 @@ def _close_in_size(a: str, b: str) -> Column:
 
 
 def _bitmaps(texts: DataFrame) -> DataFrame:
-    """``text_key`` and ``bits`` of each text: every shingle flips one of 1,024 bits.
+    """``text_key`` and ``bits`` of each text: every shingle flips one of 512 bits.
 
     Two texts differ in no more bits than there are shingles that only one of them
     has, so the bits rule out most pairs of a large group before they are made."""
@@ -109,11 +109,28 @@ def _may_be_similar() -> Column:
     return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n_shingles") + F.col("n_shingles_b"))
 
 
-def similar_classes(keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def table_key(parts: list[int]) -> Column:
+    """The key of the table that combines these collections of a ``sketch``; its
+    lowest four bits name the last of them."""
+    key = F.xxhash64(*[F.lit(i) for i in parts], *[F.col("sketch")[i] for i in parts])
+    return key.bitwiseAND(F.lit(~15)).bitwiseOR(F.lit(parts[-1]))
+
+
+def _meet_here_first(collections: int, together: int) -> Column:
+    """Whether no earlier table holds both texts, so that a pair is made only once."""
+    last = F.col("key").bitwiseAND(F.lit(15))
+    same = sum((((F.col("short")[i] == F.col("short_b")[i]) & (last > i)).cast("int") for i in range(collections)), F.lit(0))
+    return same == together - 1
+
+
+def similar_classes(keyed: DataFrame, sketches: DataFrame, collections: int, together: int,
+                    fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of similar texts: ``text_key`` and ``class_key`` for every text
     that is linked to another.
 
-    ``keyed`` has a row (key, text_key, n_shingles) per text and MinHash key.
+    ``keyed`` has a row (key, text_key, n_shingles) per text and MinHash key, a
+    ``table_key`` of ``together`` out of all ``collections``; ``sketches`` has the
+    ``sketch`` of every text_key.
     ``fetch`` returns the texts (text_key, text) of the text keys it is given, each
     once or more; it is asked once, for texts that share a key with another.
     """
@@ -139,10 +156,13 @@ def similar_classes(keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -
              .filter("x < y").select("key"))
     named = cut_lineage(named.join(mixed, "key"))
     bits = _bitmaps(texts.join(named.select("text_key").distinct(), "text_key", "left_semi")).dropDuplicates(["text_key"])
-    named = cut_lineage(named.join(bits, "text_key"))
-    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class", "bits")])
+    # Half of each hash is enough to tell whether two are equal.
+    short = F.transform("sketch", lambda x: x.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("short")
+    bits = cut_lineage(bits.join(sketches.select("text_key", short), "text_key"))
+    named = named.join(bits, "text_key")
+    other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("text_key", "n_shingles", "class", "bits", "short")])
     rest = (named.join(other, "key").filter("class < class_b").filter(_close_in_size("n_shingles", "n_shingles_b"))
-            .filter(_may_be_similar())
+            .filter(_may_be_similar()).filter(_meet_here_first(collections, together))
             .select(F.least("text_key", "text_key_b").alias("a"), F.greatest("text_key", "text_key_b").alias("b"))
             .distinct().join(first, ["a", "b"], "left_anti"))
     rest = cut_lineage(rest)

@@ -322,7 +322,7 @@ def test_a_large_group_of_edited_copies_matches_all_pairs(spark):
     made = []
     for _ in range(150):
         words = base[:]
-        for at in rng.sample(range(160), rng.choice([2, 3, 3, 3])):
+        for at in rng.sample(range(160), rng.choice([3, 4, 4, 4])):
             words[at] = f"x{rng.randrange(10**6)}"
         made.append(words)
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in made]
