@@ -7,6 +7,8 @@ the packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,24 @@ from gridsentry.sources.tables import read_table
 WINDOW = 2048
 
 
+def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet ``condition`` on what ``judge`` adds to them, with all
+    columns as they were, also those whose names ``judge`` uses."""
+    own = {c: c if c in ("doc_id", "text") else f"own_{c}" for c in docs.columns}
+    judged = judge(docs.select(*[F.col(c).alias(name) for c, name in own.items()]))
+    return judged.filter(condition).select(*[F.col(name).alias(c) for c, name in own.items()])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and the trained quality model."""
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model).filter("kept").select(*docs.columns)
+    return _passing(docs, lambda rows: score_quality(rows, model), "kept")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the runs of lines that stand earlier in the corpus.  A
-    document of which nothing remains is dropped."""
-    left = drop_lines(docs, repeated_runs(docs)).filter(F.trim("text") != "")
+    document of which only white space remains is dropped."""
+    left = drop_lines(docs, repeated_runs(docs)).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -47,8 +57,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return found.filter("n_hit = 0").select(*docs.columns)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _passing(docs, lambda rows: find_benchmark_passages(rows, benchmark), "n_hit = 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

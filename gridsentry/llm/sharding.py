@@ -103,9 +103,9 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int = 8) -> Da
     group too).  ``size`` is a row's weight; null counts as 0.  A group larger
     than an equal share gets a shard to itself, and the others are divided over
     the remaining shards with the smallest possible maximum.  An empty table
-    gives an empty result.
+    gives an empty result.  Columns ``shard`` and ``slot`` of ``rows`` are replaced.
     """
-    columns = rows.columns
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
     rows = cut_lineage(rows.withColumn("_key", F.coalesce(F.col(group), F.lit(0)).cast("long"))
                        .withColumn("_size", F.coalesce(F.col(size), F.lit(0)).cast("long")))
     total = rows.agg(F.sum("_size")).first()[0] or 0
