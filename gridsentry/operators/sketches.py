@@ -16,9 +16,9 @@ from gridsentry.operators.retention import distinct_rows
 QUANTILES = (0.5, 0.95, 0.99)
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Theta sketch size (log2 of nominal entries): exact below 2**12 distinct
-# values, about 1.6% relative standard error above.
-THETA_LG_ENTRIES = 12
+# Theta sketch size (log2 of nominal entries): exact below 2**14 distinct
+# values, about 0.8% relative standard error above.
+THETA_LG_ENTRIES = 14
 
 
 def response_quantiles(packets: DataFrame, probs=QUANTILES,
