@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridsentry.session import cut_lineage
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable from it) for every
@@ -15,7 +17,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Each round hooks every node's neighbours, and then every node itself, to the
     smallest node next to it (alternating large and small stars).  Roots move
     along with their trees, so rounds grow with the logarithm of the longest
-    path.  The loop ends when a round changes nothing.  Pairs with a null side
+    path.  The loop ends when a round changes nothing.  Links only get fewer, so
+    each round is kept in as few partitions as they need.  Pairs with a null side
     are ignored; a node that is only linked to itself is a component.
     """
     known = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
@@ -28,6 +31,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         if found == before or not found[0]:
             break
         before = found
+        tasks = -(-2 * found[0] // LINKS_PER_TASK)
+        links = links.coalesce(tasks)
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = (both.filter("v > u").join(lowest, "u")
@@ -35,7 +40,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").filter("v != m")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = cut_lineage(small.union(lowest.select("u", F.col("m").alias("v"))).distinct())
+        links = cut_lineage(small.union(lowest.select("u", F.col("m").alias("v"))).distinct().coalesce(tasks))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component"))
     found = links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
     return found.union(alone).groupBy("node").agg(F.min("component").alias("component"))
