@@ -134,9 +134,7 @@ def similar_classes(keyed: DataFrame, sketches: DataFrame, collections: int, tog
     ``fetch`` returns the texts (text_key, text) of the text keys it is given, each
     once or more; it is asked once, for texts that share a key with another.
     """
-    shared = (keyed.groupBy("key").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"),
-                                       F.count(F.lit(1)).alias("size"))
-              .filter("low < high").select("key", "size"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = cut_lineage(keyed.join(shared, "key"))
     company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
     centre = (members.join(company, "text_key").groupBy("key")
@@ -169,5 +167,6 @@ def similar_classes(keyed: DataFrame, sketches: DataFrame, collections: int, tog
     if not rest.isEmpty():
         more = cut_lineage(_confirmed(rest, texts))
         if not more.isEmpty():
-            classes = connected_components(links.union(more), "a", "b")
+            known = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
+            classes = connected_components(known.union(more), "a", "b")
     return classes.select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
