@@ -1,12 +1,13 @@
-"""Activity patterns: alert bursts per feed and unusual control commands."""
+"""Activity patterns: alert bursts, attacks on several sites and unusual control commands."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsentry.functions import columns as C
 from gridsentry.operators import ordered
+from gridsentry.operators.alerts import admitted_packets
 from gridsentry.operators.retention import distinct_rows
 
 HOUR_US = 3_600_000_000
@@ -94,3 +95,49 @@ def new_connections(packets: DataFrame, recent_hours: int = 24) -> DataFrame:
     return x.filter(recent).select("source", "destination", "first_seen", "last_seen",
                                    F.col("packets").cast("long"),
                                    F.col("anomalous").cast("long"))
+
+
+def coordinated_attacks(packets: DataFrame, feeds: DataFrame, threshold: int = C.DEFAULT_THRESHOLD,
+                        seconds: int = 3600, min_sites: int = 3) -> DataFrame:
+    """Sources that raise admitted alerts at ``min_sites`` or more sites in less
+    than ``seconds``: ``source``, ``window_start``, ``alerts`` and ``sites``.
+
+    Every alert opens a window.  A source is described by the one with most sites,
+    the earliest of several.  Alerts without a source or a known site are left out.
+
+    An alert is seen by the windows that open up to ``seconds`` before it.  Per site
+    these spans are cut where the previous alert's span ends, so the spans around an
+    instant count the distinct sites.  Time is dealt in slots of one window's length,
+    so that a busy source is spread over many tasks.
+    """
+    width = seconds * 1_000_000
+
+    def slot_of(at: str) -> Column:
+        return F.expr(f"({at} - pmod({at}, {width})) div {width}")
+
+    known = feeds.select("feed_id", "site_id").filter("site_id is not null")
+    alerts = (distinct_rows(admitted_packets(packets, threshold).filter("source != ''").select("seq", "feed_id", "source", "ts"))
+              .join(known, "feed_id").groupBy("source", "site_id", F.unix_micros("ts").alias("at"))
+              .agg(F.count(F.lit(1)).alias("alerts"))
+              .withColumn("slot", slot_of("at")))
+    earlier = (alerts.groupBy("source", "site_id", "slot").agg(F.max("at").alias("at"))
+               .select("source", "site_id", "at", (F.col("slot") + 1).alias("slot"), F.lit(False).alias("opens")))
+    order = Window.partitionBy("source", "site_id", "slot").orderBy("at")
+    spans = (alerts.select("source", "site_id", "at", "slot", F.lit(True).alias("opens")).union(earlier)
+             .withColumn("begin", F.greatest(F.lag("at").over(order), F.col("at") - width) + 1).filter("opens"))
+
+    def step(slot: Column, at: Column, change: int, opens: bool = False) -> Column:
+        return F.struct(slot.alias("slot"), at.alias("at"), F.lit(change).alias("change"), F.lit(opens).alias("opens"))
+
+    slot, begin, at = F.col("slot"), F.col("begin"), F.col("at")
+    inside = F.array(step(slot, F.greatest(begin, slot * width), 1), step(slot, at, 0, True), step(slot, at + 1, -1))
+    across = F.when(begin < slot * width, F.array(step(slot - 1, begin, 1)))
+    steps = spans.select("source", F.inline(F.concat(inside, F.coalesce(across, F.slice(inside, 1, 0)))))
+    sites = F.sum("change").over(Window.partitionBy("source", "slot").orderBy("at"))
+    best = (steps.withColumn("n", sites).filter("opens").filter(F.col("n") >= min_sites)
+            .groupBy("source").agg(F.max(F.struct("n", (-F.col("at")).alias("start"))).alias("best"))
+            .select("source", (-F.col("best.start")).alias("start")))
+    slots = best.select("source", "start", F.explode(F.array(*[slot_of("start") + i for i in (0, 1)])).alias("slot"))
+    return (alerts.join(slots, ["source", "slot"]).filter((at >= F.col("start")) & (at < F.col("start") + width))
+            .groupBy("source", "start").agg(F.sum("alerts").alias("alerts"), F.sort_array(F.collect_set("site_id")).alias("sites"))
+            .select("source", F.timestamp_micros("start").alias("window_start"), "alerts", "sites"))

@@ -3,9 +3,11 @@ unusual behaviour and daily reports."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridsentry.operators import behaviour, corroboration, inventory, reports
+from gridsentry.operators import activity, behaviour, corroboration, inventory, pseudonyms, reports
 from gridsentry.operators.tables_io import write_table
 from gridsentry.session import new_work_dir
 from gridsentry.sources import capture_csv, tables
@@ -24,6 +26,17 @@ SELECT a.seq, any_value(a.site_id) AS site_id, any_value(a.ts) AS ts,
 FROM a LEFT JOIN x ON x.alert = a.seq GROUP BY a.seq
 """
 
+COORDINATED_ATTACKS_SQL = """
+WITH a AS (SELECT p.source, f.site_id, epoch_us(p.ts) AS us, p.ts
+           FROM (SELECT DISTINCT ON (seq) * FROM packets) p JOIN feeds f USING (feed_id)
+           WHERE p.is_anomaly = 1 AND p.confidence_score >= 75 AND p.source <> '' AND f.site_id IS NOT NULL),
+o AS (SELECT DISTINCT source, us, ts FROM a),
+w AS (SELECT o.source, o.ts AS window_start, count(*) AS alerts, list_sort(list(DISTINCT a.site_id)) AS sites
+      FROM o JOIN a ON a.source = o.source AND a.us >= o.us AND a.us < o.us + 3600000000 GROUP BY ALL)
+SELECT * FROM w WHERE len(sites) >= 3
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY len(sites) DESC, window_start) = 1
+"""
+
 THRESHOLD_REPORT_SQL = """
 WITH s AS (SELECT CAST(unnest(range(50, 100, 5)) AS INTEGER) AS threshold),
 l AS (SELECT * FROM sensor_logs WHERE event.status IN ('critical', 'suspicious')),
@@ -162,3 +175,19 @@ def asset_inventory(spark: SparkSession, data_dir: str, out_path: str | None = N
     found = inventory.asset_inventory(tables.packets(spark, data_dir), tables.feeds(spark, data_dir))
     write_table(found, out, sort_by="address")
     return spark.read.parquet(out)
+
+
+def coordinated_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that attack several sites within an hour, which no site sees alone."""
+    return activity.coordinated_attacks(tables.packets(spark, data_dir), tables.feeds(spark, data_dir))
+
+
+def shared_capture_export(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                          key: str | None = None) -> DataFrame:
+    """Write the packet history with pseudonyms for addresses, and read it back.
+
+    Without a ``key`` a new one is drawn and forgotten, so nobody can link the
+    export to another."""
+    out = out_path or new_work_dir(spark, "shared-capture")
+    write_table(pseudonyms.shared_capture(tables.packets(spark, data_dir), key or secrets.token_hex(32)), out, sort_by="seq")
+    return spark.read.parquet(out)

@@ -12,7 +12,7 @@ from tests.compare import assert_same, spark_rows
 from tests.conftest import duck
 
 VIEWS = [(inv.corroborated_alerts, inv.CORROBORATED_ALERTS_SQL), (inv.threshold_report, inv.THRESHOLD_REPORT_SQL),
-         (inv.command_impact, inv.COMMAND_IMPACT_SQL),
+         (inv.command_impact, inv.COMMAND_IMPACT_SQL), (inv.coordinated_attacks, inv.COORDINATED_ATTACKS_SQL),
          (inv.site_daily_report, inv.SITE_DAILY_REPORT_SQL), (inv.asset_inventory, inv.ASSET_INVENTORY_SQL),
          (inv.unusual_command_sequences, inv.UNUSUAL_COMMAND_SEQUENCES_SQL),
          (inv.feed_clock_skew, inv.FEED_CLOCK_SKEW_SQL)]
