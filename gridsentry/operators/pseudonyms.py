@@ -32,15 +32,20 @@ def pseudonym(address: str | Column, key: str) -> Column:
     for i in range(4):
         number = number * 256 + F.get(parts, F.lit(i)).cast("long")
 
-    def flip(made: Column, bit: Column) -> Column:
-        before = F.call_function("shiftright", number, F.lit(32) - bit)
-        odd = F.ascii(_keyed(F.concat_ws("/", bit, before), key)).bitwiseAND(F.lit(1))
-        return made * 2 + odd
-
-    mask = F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), flip)
-    hidden = number.bitwiseXOR(mask)
-    dotted = F.concat_ws(".", *[F.shiftright(hidden, 24 - 8 * i).bitwiseAND(F.lit(255)) for i in range(4)])
-    return F.when(clean.rlike(IPV4), dotted).when(clean != "", F.concat(F.lit("host-"), _keyed(clean, key)))
+    def hide(number: Column) -> Column:
+        def flip(made: Column, bit: Column) -> Column:
+            before = F.call_function("shiftright", number, F.lit(32) - bit)
+            odd = F.ascii(_keyed(F.concat_ws("/", bit, before), key)).bitwiseAND(F.lit(1))
+            return made * 2 + odd
+
+        return number.bitwiseXOR(F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), flip))
+
+    def dotted(number: Column) -> Column:
+        return F.concat_ws(".", *[F.shiftright(number, 24 - 8 * i).bitwiseAND(F.lit(255)) for i in range(4)])
+
+    # Each transform computes its number once, however often it is used.
+    hidden = F.transform(F.transform(F.array(number), hide), dotted)[0]
+    return F.when(clean.rlike(IPV4), hidden).when(clean != "", F.concat(F.lit("host-"), _keyed(clean, key)))
 
 
 def shared_capture(packets: DataFrame, key: str) -> DataFrame:
