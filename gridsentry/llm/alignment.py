@@ -33,6 +33,8 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 PART_BYTES = 1 << 16
 BLOCK_BYTES = 4 << 20
 FAN_IN = 8
+# Spark reads the rows of a file together, and one block takes several megabytes.
+BLOCKS_PER_FILE = 8
 NONE = np.zeros(0, np.int64)
 
 _BLANK = np.zeros(256, bool)
@@ -451,7 +453,8 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str | None = None, piece_t
     parted = _long_documents(docs.filter(is_long).select("doc_id", text, F.xxhash64("text").alias("text_key")),
                              definitions, part_bytes)
     path = new_work_dir(spark, "alignment")
-    short.union(parted).write.option("compression", "zstd").parquet(path)
+    (short.union(parted).write.option("compression", "zstd").option("maxRecordsPerFile", BLOCKS_PER_FILE)
+     .parquet(path))
     blocks = spark.read.parquet(path)
 
     total = (blocks.select(F.explode(F.arrays_zip("pairs", "counts")).alias("x"))
@@ -462,30 +465,27 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str | None = None, piece_t
     best = total.groupBy(piece.alias("piece")).agg(F.max("n").alias("most"))
     total = (total.withColumn("piece", piece).join(F.broadcast(best), "piece")
              .select("pair", "n", (F.col("n") == F.col("most")).alias("best")))
-    answers = (blocks.select("block", F.posexplode("pairs").alias("at", "pair")).join(total, "pair")
-               .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("at", "n", "best"))).alias("answers")))
-
-    def score(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                def numbers(name, kind="<i4"):
-                    return np.frombuffer(batch.column(name)[row].as_py(), kind)
-
-                doc_ids = batch.column("doc_ids")[row].values
-                found = batch.column("answers")[row].values
-                entries, times = numbers("entries"), numbers("times").astype(np.int64)
-                bounds = np.concatenate([[0], np.cumsum(numbers("entry_sizes"))])
-                docs_end = np.concatenate([[0], np.cumsum(numbers("unit_sizes"))])
-                sums = []
-                for name in ("best", "n"):
-                    per_pair = (found.field(name).cast(pa.int64()).to_numpy() if found is not None
-                                else np.zeros(0, np.int64))
-                    sums.append(X.totals(X.totals(per_pair[entries] * times, bounds)[numbers("units")], docs_end))
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids, *[pa.array(numbers(c, "<i8")) for c in DOCUMENT], *map(pa.array, sums),
-                     batch.column("groups_sha256")[row].values],
-                    names=["doc_id", *DOCUMENT, "n_best", "count_sum", "groups_sha256"])
-
-    return (blocks.drop("pairs", "counts").join(answers, "block", "left").mapInArrow(
-        score, f"doc_id {kind}, {', '.join(f'{c} long' for c in DOCUMENT)}, n_best long, count_sum long, "
-        "groups_sha256 string"))
+    answers = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).join(total, "pair")
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        def numbers(name, kind="<i4"):
+            return np.frombuffer(block.column(name)[0].as_py(), kind)
+
+        order = np.argsort(found.column("at").to_numpy())
+        entries, times = numbers("entries"), numbers("times").astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(numbers("entry_sizes"))])
+        docs_end = np.concatenate([[0], np.cumsum(numbers("unit_sizes"))])
+        sums = []
+        for name in ("best", "n"):
+            per_pair = found.column(name).cast(pa.int64()).to_numpy()[order]
+            sums.append(X.totals(X.totals(per_pair[entries] * times, bounds)[numbers("units")], docs_end))
+        return pa.Table.from_arrays(
+            [block.column("doc_ids")[0].values, *[pa.array(numbers(c, "<i8")) for c in DOCUMENT],
+             *map(pa.array, sums), block.column("groups_sha256")[0].values],
+            names=["doc_id", *DOCUMENT, "n_best", "count_sum", "groups_sha256"])
+
+    # Block by block, so that a task never holds the answers of several blocks.
+    return (blocks.drop("pairs", "counts").groupBy("block")
+            .cogroup(answers.select(F.col("block").alias("asked_by"), "at", "n", "best").groupBy("asked_by"))
+            .applyInArrow(score, f"doc_id {kind}, {', '.join(f'{c} long' for c in DOCUMENT)}, n_best long, "
+                          "count_sum long, groups_sha256 string"))

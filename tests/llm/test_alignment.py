@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from gridsentry.llm import alignment
 from gridsentry.llm.alignment import align_tokenizers
 
 FIELDS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
@@ -101,3 +102,16 @@ def test_repeated_rows_and_rows_without_an_id_are_counted(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_file_holds_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    docs = spark.range(30, numPartitions=1).selectExpr("id as doc_id", "concat('pump ', id, ' is on') as text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert align_tokenizers(docs).count() == 30
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    rows = spark.read.parquet(str(tmp_path / "alignment")).groupBy("_metadata.file_path").count()
+    assert max(r["count"] for r in rows.collect()) <= alignment.BLOCKS_PER_FILE
