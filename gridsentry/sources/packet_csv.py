@@ -6,6 +6,9 @@ and how many records would start in it, inside and outside a quoted cell.  Runni
 totals over these reports (one row per split) tell every split in which state and
 with which record number it begins.  A second scan assembles the records; only those
 that cross a border between splits are brought together by a shuffle.
+
+An export may also be a folder of part files, as Spark writes it.  Read in the order of
+their names, they are the lines of one file, and only the first begins with the header.
 """
 
 from __future__ import annotations
@@ -97,17 +100,17 @@ def _report(batches):
 
 def _records(crossing: bool):
     """Assemble records: those within one split, or the pieces of those that cross
-    into another (``piece`` is then the split)."""
+    into another (``piece`` is then the number of the split)."""
 
     def run(batches):
-        key, quotes, number, held = None, 0, 0, []
+        key, split, quotes, number, held = None, 0, 0, 0, []
 
         def made(positions, texts, pieces):
             return pa.RecordBatch.from_arrays([pa.array(positions, pa.int64()), texts, pa.array(pieces, pa.int64())],
                                               names=["position", "text", "piece"])
 
         def piece():
-            return made([number - 1], pa.array(["\n".join(held)]), [key[1]])
+            return made([number - 1], pa.array(["\n".join(held)]), [split])
 
         begun_here = False
         for first, lines in _by_split(batches):
@@ -115,7 +118,7 @@ def _records(crossing: bool):
                 if held and crossing:
                     yield piece()
                 key, held, begun_here = (first["file"], first["at"]), [], False
-                quotes, number = int(first["inside"]), first["number"]
+                split, quotes, number = first["split"], int(first["inside"]), first["number"]
             inside = (lines.before + quotes) % 2 == 1
             starts = ~inside & ~lines.blank
             numbers = number - 1 + np.cumsum(starts)
@@ -132,7 +135,7 @@ def _records(crossing: bool):
                         texts.append("\n".join(held))
                     held, begun_here = [], False
             if positions:
-                yield made(positions, pa.array(texts), [key[1] if crossing else None] * len(texts))
+                yield made(positions, pa.array(texts), [split if crossing else None] * len(texts))
             quotes += lines.total
             number += int(starts.sum())
         if held and crossing:
@@ -142,26 +145,27 @@ def _records(crossing: bool):
 
 
 def csv_records(lines: DataFrame) -> tuple[DataFrame, str | None]:
-    """The records of one file as ``position`` (from 0, the header) and ``text``, and
+    """The records of one export as ``position`` (from 0, the header) and ``text``, and
     the header's text (null without any record).
 
-    ``lines`` holds the file's lines in order as ``file``, ``at`` (start of the split)
-    and ``value``.  Blank lines between records are passed over.
+    ``lines`` holds the lines in order as ``file``, ``at`` (start of the split) and
+    ``value``.  Blank lines between records are passed over.
     """
     kind = "file string, at long, quotes long, even long, odd long, header string"
     reports = cut_lineage(lines.mapInArrow(_report, kind))
-    before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split of the export, eight or so for a gigabyte.
+    in_order = Window.orderBy("file", "at")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2
-    splits = (reports.withColumn("inside", inside)
+    splits = (reports.withColumn("split", F.row_number().over(in_order)).withColumn("inside", inside)
               .withColumn("starts", F.when(F.col("inside") == 1, F.col("odd")).otherwise(F.col("even")))
               .withColumn("number", F.coalesce(F.sum("starts").over(before), F.lit(0)))
               .withColumn("open", (F.col("inside") + F.col("quotes")) % 2 == 1))
-    header = reports.filter("header is not null").select("header").first()
+    header = reports.filter("header is not null").orderBy("file").select("header").first()
     schema = "position long, text string, piece long"
 
     def scan(chosen, crossing):
-        # One row per split of the file, eight or so for a gigabyte.
-        state = F.broadcast(chosen.select("file", "at", "inside", "number"))
+        state = F.broadcast(chosen.select("file", "at", "split", "inside", "number"))
         return lines.join(state, ["file", "at"]).mapInArrow(_records(crossing), schema)
 
     records = scan(splits, False).drop("piece")
@@ -179,7 +183,8 @@ def _cell(name: str, kind: T.DataType) -> Column:
 
 
 def read_packet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The packets of the CSV export at ``path``, numbered from 0 in file order.
+    """The packets of the CSV export at ``path``, numbered from 0 in file order.  The
+    export is one file, or a folder of part files that follow each other by name.
 
     Columns are matched by header name; those that the header lacks are null, others
     are left out.  Cells that are empty or say that a value is missing (``NA``,

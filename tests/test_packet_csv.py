@@ -70,3 +70,15 @@ def test_missing_empty_and_partial_files(spark, tmp_path):
     path.write_text('﻿Source,Other,Time,Source\nplc,x,12ms,hmi\n\n"N/A",y\n')
     got = [(r.position, r.source, r.capture_time, r.info) for r in read_packet_csv(spark, str(path)).collect()]
     assert got == [(0, "plc", None, None), (1, None, None, None)]
+
+
+@pytest.mark.parametrize("split", [61, 1 << 20])
+def test_part_files_are_read_as_one_export(spark, tmp_path, small_splits, split):
+    # Made-up cells; the parts are cut at line ends, also inside a quoted cell.
+    text = "Source,Time,Info\n" + "".join(f'plc-{i},{i}.5,"first ""{i}""\n\nlast"\n' for i in range(40))
+    lines = text.splitlines(keepends=True)
+    for part in range(0, len(lines), 9):
+        (tmp_path / f"part-{part // 9:05d}.txt").write_text("".join(lines[part:part + 9]))
+    small_splits(split)
+    got = sorted((r.position, r.source, r.capture_time, r.info) for r in read_packet_csv(spark, str(tmp_path)).collect())
+    assert got == [(i, f"plc-{i}", i + 0.5, f'first "{i}"\n\nlast') for i in range(40)]
