@@ -25,27 +25,31 @@ def pseudonym(address: str | Column, key: str) -> Column:
     Whether a bit of an IPv4 address is flipped depends on the key and the bits
     before it, so two pseudonyms share as many leading bits as their addresses:
     networks stay recognisable.  Any other text becomes a keyed hash.
-    """
-    clean = F.regexp_replace(address, SPACE, "")
-    parts = F.split(F.when(clean.rlike(IPV4), clean), r"\.")
-    number = F.lit(0).cast("long")
-    for i in range(4):
-        number = number * 256 + F.get(parts, F.lit(i)).cast("long")
 
-    def hide(number: Column) -> Column:
+    One hash of the bytes before a byte holds the flips for all its values: its 255
+    last bits are a binary tree, in which each bit of the byte chooses a branch.
+    """
+    def hide(octet: Column) -> Column:
         def flip(made: Column, bit: Column) -> Column:
-            before = F.call_function("shiftright", number, F.lit(32) - bit)
-            odd = F.ascii(_keyed(F.concat_ws("/", bit, before), key)).bitwiseAND(F.lit(1))
-            return made * 2 + odd
+            node = F.call_function("shiftleft", F.lit(1), bit) + F.call_function("shiftright", octet["number"], 8 - bit)
+            digit = F.ascii(F.substring(octet["flips"], F.shiftright(node, 2) + 1, F.lit(1)))
+            value = digit.bitwiseAND(F.lit(15)) + F.shiftright(digit, 6) * 9
+            return made * 2 + F.call_function("shiftright", value, node.bitwiseAND(F.lit(3))).bitwiseAND(F.lit(1))
+
+        return octet["number"].bitwiseXOR(F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0), flip)).cast("string")
 
-        return number.bitwiseXOR(F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), flip))
+    def hidden(parts: Column) -> Column:
+        return F.array_join(F.transform(F.array(*[
+            F.struct(parts[i].cast("int").alias("number"),
+                     _keyed(F.concat_ws(".", F.lit(str(i)), *[parts[j] for j in range(i)]), key).alias("flips"))
+            for i in range(4)]), hide), ".")
 
-    def dotted(number: Column) -> Column:
-        return F.concat_ws(".", *[F.shiftright(number, 24 - 8 * i).bitwiseAND(F.lit(255)) for i in range(4)])
+    def replaced(clean: Column) -> Column:
+        return (F.when(clean.rlike(IPV4), F.transform(F.array(F.split(clean, r"\.")), hidden)[0])
+                .when(clean != "", F.concat(F.lit("host-"), _keyed(clean, key))))
 
-    # Each transform computes its number once, however often it is used.
-    hidden = F.transform(F.transform(F.array(number), hide), dotted)[0]
-    return F.when(clean.rlike(IPV4), hidden).when(clean != "", F.concat(F.lit("host-"), _keyed(clean, key)))
+    # Each transform computes its input once, however often it is used.
+    return F.transform(F.array(F.regexp_replace(address, SPACE, "")), replaced)[0]
 
 
 def shared_capture(packets: DataFrame, key: str) -> DataFrame:

@@ -59,6 +59,15 @@ def test_pseudonyms_keep_networks_and_tell_other_text_apart(spark):
     assert not set(x for x in got if x) & set(x for x in again if x)
 
 
+def test_every_value_of_a_byte_has_its_own_pseudonym(spark):
+    hosts = [f"10.{b}.7.{b}" for b in range(256)] + [f"10.3.7.{b}" for b in range(256) if b != 3]
+    df = spark.createDataFrame([(a,) for a in hosts], "a string")
+    hidden = [r[0] for r in df.select(pseudonym("a", "k1")).collect()]
+    assert len(set(hidden)) == len(hosts)
+    for i in range(0, len(hosts), 5):
+        assert all(_shared_bits(hidden[i], h) == _shared_bits(hosts[i], a) for a, h in zip(hosts, hidden))
+
+
 def test_export_has_every_packet_once_and_no_address(spark, odd_dir, tmp_path):
     out = inv.shared_capture_export(spark, odd_dir, str(tmp_path / "export"))
     packets = tables.packets(spark, odd_dir)
