@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -22,7 +23,7 @@ from gridsentry.llm.paragraphs import repeated_paragraphs
 from gridsentry.llm.passages import repeated_passages
 from gridsentry.llm.quality import FEATURES, fit_trees, score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
-from gridsentry.llm.substrings import remove_repeated_strings
+from gridsentry.llm.substrings import _sampled_suffixes, remove_repeated_strings
 from gridsentry.llm.tokens import token_pieces
 from gridsentry.llm.url_lists import filter_urls
 
@@ -315,6 +316,28 @@ def test_repeated_strings_match_all_positions(docs, texts, nothing):
     assert remove_repeated_strings(nothing).count() == 0
 
 
+def test_strings_just_long_enough_are_found_wherever_they_stand(spark):
+    """Pairs of documents that share one string of 49 to 60 bytes (random letters, made
+    up for the test); what is sent to find them takes no more room than the texts."""
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    rows, want = [], {}
+    for i in range(0, 600, 2):
+        shared = letters(rng.randrange(49, 61))
+        rows.append((i, letters(rng.randrange(900)) + "<" + shared + "<" + letters(rng.randrange(900))))
+        rows.append((i + 1, letters(rng.randrange(60)) + ">" + shared + ">" + letters(rng.randrange(60))))
+        want |= {i: 0, i + 1: len(shared) if len(shared) >= 50 else 0}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_strings(docs).collect()} == want
+    sent = _sampled_suffixes(docs).toArrow()
+    size = sum(len(pa.compress(b, "lz4", asbytes=True)) for c in sent.columns for part in c.chunks
+               for b in part.buffers() if b is not None)
+    assert size < sum(len(text) for _, text in rows)
+
+
 def test_a_large_group_of_edited_copies_matches_all_pairs(spark):
     """Copies whose similarity to each other lies around the threshold."""
     rng = random.Random(6)
