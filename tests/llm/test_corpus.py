@@ -20,7 +20,7 @@ from gridsentry.llm.lines import drop_lines
 from gridsentry.llm.near_duplicates import near_duplicates
 from gridsentry.llm.packing import pack, plan_windows
 from gridsentry.llm.paragraphs import repeated_paragraphs
-from gridsentry.llm.passages import repeated_passages
+from gridsentry.llm.passages import _stretches, repeated_passages
 from gridsentry.llm.quality import FEATURES, fit_trees, score_quality, train_quality_model
 from gridsentry.llm.sharding import assign_shards
 from gridsentry.llm.substrings import _sampled_suffixes, remove_repeated_strings
@@ -302,6 +302,12 @@ def test_repeated_passages_match_all_windows(spark, docs, texts, nothing):
     assert repeated_passages(nothing).count() == 0
 
 
+def test_places_of_passages_travel_packed(spark):
+    text = _sentence(random.Random(12), 40_000)
+    # About one word in thirteen is a place, so a row for each would be some 3,000 rows.
+    assert _stretches(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() <= 1024
+
+
 def test_repeated_strings_match_all_positions(docs, texts, nothing):
     first, want = {}, {}
     for i, text in enumerate(texts):
