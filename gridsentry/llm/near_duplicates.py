@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.llm.similar import similar_classes, sketch, table_key
+from gridsentry.operators.joins import likely_members
 from gridsentry.session import cut_lineage
 
 # Two documents of similarity s share a table unless fewer than two collections
@@ -42,8 +43,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keyed = distinct.select(F.explode(tables).alias("key"), "text_key", "n_shingles")
 
     def fetch(keys: DataFrame) -> DataFrame:
-        wanted = distinct.join(keys, "text_key").select("doc_id", "text_key")
-        return rows.join(wanted, "doc_id").filter(key == F.col("text_key")).select("text_key", "text")
+        wanted = cut_lineage(distinct.join(keys, "text_key").select("doc_id", "text_key"))
+        return likely_members(rows, wanted, ["doc_id"]).join(wanted, "doc_id").filter(key == F.col("text_key")).select("text_key", "text")
 
     classes = similar_classes(keyed, distinct, COLLECTIONS, 2, fetch)
     named = cut_lineage(distinct.select("text_key", "doc_id").join(classes, "text_key", "left")

@@ -257,3 +257,14 @@ def test_events_without_a_response_column_take_no_time(spark):
     assert [r.response_ms for r in protocols.protocol_events(p).orderBy("seq").collect()] == [10.0, None]
     without = protocols.protocol_events(p.drop("response_time")).collect()
     assert [r.response_ms for r in without] == [0.0, 0.0]
+
+
+def test_likely_members_keeps_every_row_a_join_needs_and_few_others(spark):
+    from gridsentry.operators.joins import likely_members
+
+    rows = spark.range(20_000).select("id", (F.col("id") % 7).cast("int").alias("line"), F.lit("text").alias("text"))
+    keys = rows.filter("id % 10 = 3").select("id", "line")
+    left = likely_members(rows, keys, ["id", "line"])
+    assert left.columns == rows.columns
+    assert left.join(keys, ["id", "line"]).count() == 2_000 <= left.count() < 4_000
+    assert likely_members(rows, keys.limit(0), ["id", "line"]).count() == 0
