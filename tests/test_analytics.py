@@ -7,7 +7,9 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridsentry.operators import model
 from gridsentry.plans import analytics as A
 from gridsentry.plans import packets as P
 from gridsentry.plans import snapshot
@@ -100,6 +102,20 @@ def test_detector_quality_and_scores(spark, sf001):
     assert 0 <= stats["lo"] <= stats["hi"] <= 100 and stats["nulls"] == 0
 
 
+def test_detector_learns_from_counted_rows(spark):
+    """Made-up packets: slow or missing captures, the latter rare, are the anomalies."""
+    slow = F.pmod(F.hash("id"), F.lit(1000)) / 100
+    missing = (F.col("id") % 90 == 0).cast("double")
+    rows = spark.range(4_000).select(
+        F.when(F.col("id") % 3 == 0, "TCP").otherwise("UDP").alias("protocol_k"), F.lit("<null>").alias("flags_k"),
+        slow.alias("rt_log"), F.lit(0.0).alias("rt_missing"), (F.col("id") % 50).cast("double").alias("length_f"),
+        F.lit(0.0).alias("length_missing"), F.lit(7.0).alias("info_len"), missing.alias("capture_missing"),
+        ((slow > 6) | (missing == 1)).cast("double").alias("label"))
+    fitted = model.fit_detector(rows, 4_000, max_single_rows=0)
+    wrong = fitted.transform(rows).filter("prediction != label")
+    assert wrong.count() < 80 and wrong.filter("capture_missing = 1").count() == 0
+
+
 def test_latency_forecast_per_feed(spark, sf001):
     got = P.latency_forecast(spark, sf001).collect()
     feeds = duck(sf001).sql("SELECT count(DISTINCT feed_id) FROM packets WHERE "
